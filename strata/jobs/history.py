@@ -49,10 +49,13 @@ def employee_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
     lake = new_lake(spark, "current")
     state = CurrentState(lake)
-    v = _with_delivery(spark, folder, valid(spark, folder))
-    state.merge(v)
-    # Re-merging what is already there changes nothing.
-    state.merge(v)
+    v = _with_delivery(spark, folder, valid(spark, folder)).persist()
+    try:
+        state.merge(v)
+        # Re-merging deliveries already merged changes nothing.
+        state.merge(v)
+    finally:
+        v.unpersist()
     return state.read()
 
 

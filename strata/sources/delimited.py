@@ -38,7 +38,7 @@ def split_fields(text: Column, sep: Column) -> tuple[Column, Column]:
     """
     prefixed = F.concat(sep, text)
     tokens = F.regexp_extract_all(prefixed, field_pattern(sep), 1)
-    covered = F.aggregate(tokens, F.lit(0), lambda acc, t: acc + F.length(t) + F.length(sep))
+    covered = F.length(F.array_join(tokens, "")) + F.size(tokens) * F.length(sep)
     return tokens, covered == F.length(prefixed)
 
 
@@ -169,38 +169,60 @@ def parse_records(records: DataFrame, files: DataFrame) -> DataFrame:
 
     * ``well_formed``: the text tiles into fields and the count equals the header's;
     * ``converts``: every present, non-empty field converts to its type.
+
+    The work is staged (field positions per file, raw field text, typed values, flags) so
+    each expression is evaluated once per record and stays inside generated code.
     """
     heads = records.groupBy("load_id").agg(F.min_by("text", "line_no").alias("__head"), F.min("line_no").alias("__hl"))
-    joined = records.join(files.select("load_id", "sep"), "load_id").join(heads, "load_id")
-    data = joined.where(F.col("line_no") != F.col("__hl"))
-    tokens, tiles = split_fields(F.col("text"), F.col("sep"))
+    # Header names are split once per file, and each record column's position looked up there.
     head_tokens, _ = split_fields(F.col("__head"), F.col("sep"))
+    names = heads.join(files.select("load_id", "sep"), "load_id").select(
+        "load_id", "sep", "__hl", F.transform(head_tokens, lambda t: F.trim(unquote(t))).alias("__names")
+    )
+    names = names.select(
+        "load_id",
+        "sep",
+        "__hl",
+        F.size("__names").alias("header_count"),
+        *[F.array_position("__names", F.lit(c)).cast("int").alias(f"__i_{c}") for c in RECORD_COLUMNS],
+    )
+    data = records.join(names, "load_id").where(F.col("line_no") != F.col("__hl"))
+    tokens, tiles = split_fields(F.col("text"), F.col("sep"))
     staged = data.select(
         "load_id",
         "line_no",
         F.col("text").alias("raw_text"),
         tokens.alias("__tok"),
         tiles.alias("__tiles"),
-        F.transform(head_tokens, lambda t: F.trim(unquote(t))).alias("__names"),
+        "header_count",
+        *[f"__i_{c}" for c in RECORD_COLUMNS],
+    )
+    text_fields = staged.select(
+        "load_id",
+        "line_no",
+        "raw_text",
+        "__tiles",
+        "header_count",
+        F.size("__tok").alias("field_count"),
+        *[
+            F.when(F.col(f"__i_{c}") > 0, unquote(F.try_element_at(F.col("__tok"), F.col(f"__i_{c}")))).alias(f"__r_{c}")
+            for c in RECORD_COLUMNS
+        ],
+    )
+    typed = text_fields.select(
+        "*", *[convert_text(c, F.col(f"__r_{c}"), CSV_TIMESTAMP).alias(c) for c in RECORD_COLUMNS]
     )
-    cols = []
     converts = F.lit(True)
     for c in RECORD_COLUMNS:
-        idx = F.array_position(F.col("__names"), F.lit(c))
-        raw = F.when(idx > 0, unquote(F.try_element_at(F.col("__tok"), idx.cast("int"))))
-        val = convert_text(c, raw, CSV_TIMESTAMP)
-        cols.append(val.alias(c))
-        converts = converts & (raw.isNull() | val.isNotNull())
-    field_count = F.size("__tok")
-    header_count = F.size("__names")
-    return staged.select(
+        converts = converts & (F.col(f"__r_{c}").isNull() | F.col(c).isNotNull())
+    return typed.select(
         "load_id",
         "line_no",
-        *cols,
+        *RECORD_COLUMNS,
         "raw_text",
-        field_count.alias("field_count"),
-        header_count.alias("header_count"),
-        (F.col("__tiles") & (field_count == header_count)).alias("well_formed"),
+        "field_count",
+        "header_count",
+        (F.col("__tiles") & (F.col("field_count") == F.col("header_count"))).alias("well_formed"),
         converts.alias("converts"),
     )
 
