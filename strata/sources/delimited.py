@@ -55,6 +55,8 @@ def unquote(token: Column) -> Column:
 # Spans of multi-line records are broadcast to the line scan only below this many lines;
 # beyond it the lines are joined to them by a shuffle.
 SPAN_BROADCAST_ROWS = 2_000_000
+# Per-file header rows are broadcast to the records only below this many files.
+FILE_BROADCAST_ROWS = 1_000_000
 
 
 def quote_spans(lines: DataFrame, block_bits: int = 16) -> DataFrame:
@@ -186,6 +188,10 @@ def parse_records(records: DataFrame, files: DataFrame) -> DataFrame:
         F.size("__names").alias("header_count"),
         *[F.array_position("__names", F.lit(c)).cast("int").alias(f"__i_{c}") for c in RECORD_COLUMNS],
     )
+    # One small row per file. Broadcast it when the file count is proven small, which also
+    # keeps the typing below out of a sort-merge join's generated code.
+    if files.count() <= FILE_BROADCAST_ROWS:
+        names = F.broadcast(names)
     data = records.join(names, "load_id").where(F.col("line_no") != F.col("__hl"))
     tokens, tiles = split_fields(F.col("text"), F.col("sep"))
     staged = data.select(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import LANDED_COLUMNS, RECORD_COLUMNS
+from ..operators.partitioning import ensure_parallelism
 from . import delimited, jsonl, manifest
 
 PARSED_COLUMNS = ["kind", *LANDED_COLUMNS, "raw_text", "reason"]
@@ -20,7 +21,8 @@ PARSED_COLUMNS = ["kind", *LANDED_COLUMNS, "raw_text", "reason"]
 def _lines_of(decoded: DataFrame, raw_lines: DataFrame, cond) -> DataFrame:
     files = decoded.where(cond).select("load_id")
     # Each (load_id, line_no) names one physical line, held once.
-    return raw_lines.select("load_id", "line_no", "line").join(files, "load_id", "left_semi")
+    lines = ensure_parallelism(raw_lines.select("load_id", "line_no", "line"), "load_id", "line_no")
+    return lines.join(files, "load_id", "left_semi")
 
 
 def csv_records(decoded: DataFrame, raw_lines: DataFrame) -> DataFrame:
@@ -88,11 +90,23 @@ def parse_deliveries(deliveries: DataFrame, raw_lines: DataFrame, employee_rows:
     return text.select(*PARSED_COLUMNS).unionByName(pq.select(*PARSED_COLUMNS))
 
 
+def keep_where(df: DataFrame, cond, columns: list[str]) -> DataFrame:
+    """Rows satisfying ``cond``, projected to ``columns``, with the test evaluated once.
+
+    A plain filter on ``reason`` would be pushed below the parsing projections and rewritten
+    in terms of them, so every field would be split and typed twice and the generated code
+    outgrow the JVM's method limit. Emitting each row zero or one times from a generator
+    keeps the test where it is.
+    """
+    one = F.array(F.struct(*[F.col(c) for c in columns]))
+    return df.select(F.inline(F.slice(one, 1, F.when(cond, F.lit(1)).otherwise(F.lit(0)))))
+
+
 def valid_records(parsed: DataFrame) -> DataFrame:
     """Landed layout of the valid records: ``load_id, dataset, line_no`` and the record."""
-    return parsed.where(F.col("reason").isNull()).select(*LANDED_COLUMNS)
+    return keep_where(parsed, F.col("reason").isNull(), LANDED_COLUMNS)
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
     """Quarantine layout: ``load_id, line_no, raw_text, reason``."""
-    return parsed.where(F.col("reason").isNotNull()).select("load_id", "line_no", "raw_text", "reason")
+    return keep_where(parsed, F.col("reason").isNotNull(), ["load_id", "line_no", "raw_text", "reason"])
