@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import functools
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 
-@pandas_udf("string")
-def _nfc(s: pd.Series) -> pd.Series:
-    # Spark has no Unicode normalisation function; this Arrow-batched helper does only that.
+def _nfc_batch(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
+@functools.cache
+def _nfc_udf():
+    # Spark has no Unicode normalisation function; this Arrow-batched helper does only that.
+    return F.pandas_udf(_nfc_batch, "string")
+
+
 def nfc(text: Column) -> Column:
-    """Unicode NFC form; pure-ASCII text skips the Python helper."""
-    return F.when(text.rlike(r"^[\x00-\x7F]*$"), text).otherwise(_nfc(text))
+    """Unicode NFC form of a text column."""
+    return _nfc_udf()(text)
 
 
 def city_key(city: Column) -> Column:
