@@ -77,8 +77,9 @@ def delivery_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery of a known format: manifest columns, counts and carried columns, no writes."""
     d, lines, rows = feed(spark, folder)
     dec = manifest.decode(d)
-    counts = ingest_plan.delivery_counts(records.parse_deliveries(d, lines, rows))
-    carried = ingest_plan.carried_columns(d, lines, rows)
+    parsed = records.parse_deliveries(d, lines, rows)
+    counts = ingest_plan.delivery_counts(parsed)
+    carried = ingest_plan.carried_columns(d, lines, rows, parsed)
     cols = F.coalesce(F.col("columns"), F.array().cast("array<string>"))
     return (
         dec.select("load_id", "dataset", "delivered_at", "file_path")

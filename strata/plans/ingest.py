@@ -41,14 +41,17 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def carried_columns(deliveries: DataFrame, raw_lines: DataFrame, employee_rows: DataFrame) -> DataFrame:
+def carried_columns(deliveries: DataFrame, raw_lines: DataFrame, employee_rows: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """``load_id, columns``: the record columns each file carries, sorted by name.
 
     CSV: its header names; JSON: every key some object has; Parquet: every record column
-    with a non-NULL value. Only the eight record column names count.
+    with a non-NULL value. Only the eight record column names count. JSON keys and Parquet
+    values are read from ``parsed`` (the output of ``parse_deliveries``) when given.
     """
     decoded = manifest.decode(deliveries)
     names = F.array(*[F.lit(c) for c in RECORD_COLUMNS])
+    if parsed is None:
+        parsed = records.parse_deliveries(deliveries, raw_lines, employee_rows)
 
     csv_lines = records._lines_of(decoded, raw_lines, F.col("fmt") == F.lit("csv"))
     heads = csv_lines.groupBy("load_id").agg(F.min_by("line", "line_no").alias("head"))
@@ -56,17 +59,15 @@ def carried_columns(deliveries: DataFrame, raw_lines: DataFrame, employee_rows:
     toks, _ = delimited.split_fields(F.col("head"), F.col("sep"))
     csv_cols = heads.select("load_id", F.transform(toks, lambda t: F.trim(delimited.unquote(t))).alias("cols"))
 
-    jl = jsonl.line_records(records._lines_of(decoded, raw_lines, (F.col("fmt") == F.lit("json")) & ~F.col("multiline")))
-    je = jsonl.element_records(records.json_array_lines(decoded, raw_lines)).drop("position")
-    js = jl.unionByName(je).where(jsonl.is_object(F.col("text")))
     json_cols = (
-        js.select("load_id", F.explode(F.json_object_keys("text")).alias("k"))
-        .where(F.array_contains(names, F.col("k")))
+        parsed.where((F.col("kind") == "json") & F.col("keys").isNotNull())
+        .select("load_id", F.explode("keys").alias("k"))
         .groupBy("load_id")
         .agg(F.collect_set("k").alias("cols"))
     )
-    pq = records.parquet_records(decoded, employee_rows)
-    present = pq.groupBy("load_id").agg(*[(F.count(c) > 0).alias(c) for c in RECORD_COLUMNS])
+    present = parsed.where(F.col("kind") == "parquet").groupBy("load_id").agg(
+        *[(F.count(c) > 0).alias(c) for c in RECORD_COLUMNS]
+    )
     pq_cols = present.select(
         "load_id", F.filter(F.array(*[F.when(F.col(c), F.lit(c)) for c in RECORD_COLUMNS]), lambda x: x.isNotNull()).alias("cols")
     )
@@ -128,10 +129,12 @@ def land_deliveries(
     version = new_version()
     raw_path = f"{lake.zone('raw')}/_bulk/{version}"
     q_path = f"{lake.zone('quarantine')}/_bulk/{version}"
-    records.valid_records(parsed).write.partitionBy("dataset", "load_id").parquet(raw_path)
-    records.rejected_records(parsed).write.partitionBy("load_id").parquet(q_path)
+    # Rebalance on the folder keys: each delivery's rows meet in few files, and adaptive
+    # execution splits a delivery too large for one task instead of funnelling it.
+    records.valid_records(parsed).hint("rebalance", "dataset", "load_id").write.partitionBy("dataset", "load_id").parquet(raw_path)
+    records.rejected_records(parsed).hint("rebalance", "load_id").write.partitionBy("load_id").parquet(q_path)
     counts = delivery_counts(parsed)
-    carried = carried_columns(pending, raw_lines, employee_rows)
+    carried = carried_columns(pending, raw_lines, employee_rows, parsed)
     rows = (
         pending.select("load_id", "dataset")
         .join(counts, "load_id", "left")

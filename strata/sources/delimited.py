@@ -19,7 +19,7 @@ _REGEX_META = r"([\\^$.|?*+()\[\]{}\-])"
 
 
 def _quote_count(line: Column) -> Column:
-    return F.length(line) - F.length(F.regexp_replace(line, '"', ""))
+    return F.length(line) - F.length(F.translate(line, '"', ""))
 
 
 def field_pattern(sep: Column) -> Column:

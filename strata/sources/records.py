@@ -15,27 +15,36 @@ from ..schema import LANDED_COLUMNS, RECORD_COLUMNS
 from ..operators.partitioning import ensure_parallelism
 from . import delimited, jsonl, manifest
 
-PARSED_COLUMNS = ["kind", *LANDED_COLUMNS, "raw_text", "reason"]
+PARSED_COLUMNS = ["kind", *LANDED_COLUMNS, "raw_text", "reason", "keys"]
 
 
 def _lines_of(decoded: DataFrame, raw_lines: DataFrame, cond) -> DataFrame:
     files = decoded.where(cond).select("load_id")
     # Each (load_id, line_no) names one physical line, held once.
-    lines = ensure_parallelism(raw_lines.select("load_id", "line_no", "line"), "load_id", "line_no")
-    return lines.join(files, "load_id", "left_semi")
+    return raw_lines.select("load_id", "line_no", "line").join(files, "load_id", "left_semi")
+
+
+def text_lines(decoded: DataFrame, raw_lines: DataFrame) -> DataFrame:
+    """Lines of the CSV and JSON deliveries."""
+    return _lines_of(decoded, raw_lines, F.col("fmt").isin("csv", "json"))
+
+
+def _spread(recs: DataFrame) -> DataFrame:
+    # Typing is the per-record heavy work: give it every core even when the scan is narrow.
+    return ensure_parallelism(recs, "load_id", "line_no")
 
 
 def csv_records(decoded: DataFrame, raw_lines: DataFrame) -> DataFrame:
     """Typed CSV records with ``well_formed`` / ``converts`` flags (header excluded)."""
     is_csv = F.col("fmt") == F.lit("csv")
     lines = _lines_of(decoded, raw_lines, is_csv)
-    recs = delimited.assemble_records(lines)
+    recs = _spread(delimited.assemble_records(lines))
     return delimited.parse_records(recs, decoded.where(is_csv).select("load_id", "sep"))
 
 
 def json_line_records(decoded: DataFrame, raw_lines: DataFrame, with_meta: bool = False) -> DataFrame:
     cond = (F.col("fmt") == F.lit("json")) & ~F.col("multiline")
-    return jsonl.parse_objects(jsonl.line_records(_lines_of(decoded, raw_lines, cond)), with_meta=with_meta)
+    return jsonl.parse_objects(_spread(jsonl.line_records(_lines_of(decoded, raw_lines, cond))), with_meta=with_meta)
 
 
 def json_array_lines(decoded: DataFrame, raw_lines: DataFrame) -> DataFrame:
@@ -57,6 +66,8 @@ def parse_deliveries(deliveries: DataFrame, raw_lines: DataFrame, employee_rows:
     decoded = manifest.decode(deliveries)
     names = decoded.select("load_id", "dataset")
     null_str = F.lit(None).cast("string")
+    raw_lines = text_lines(decoded, raw_lines)
+    record_names = F.array(*[F.lit(c) for c in RECORD_COLUMNS])
 
     csv = csv_records(decoded, raw_lines).select(
         F.lit("csv").alias("kind"),
@@ -65,6 +76,7 @@ def parse_deliveries(deliveries: DataFrame, raw_lines: DataFrame, employee_rows:
         *RECORD_COLUMNS,
         "raw_text",
         F.when(~F.col("well_formed"), F.lit("parse")).when(~F.col("converts"), F.lit("type")).alias("reason"),
+        F.lit(None).cast("array<string>").alias("keys"),
     )
     js = json_line_records(decoded, raw_lines).unionByName(
         json_element_records(decoded, raw_lines).drop("position")
@@ -76,6 +88,8 @@ def parse_deliveries(deliveries: DataFrame, raw_lines: DataFrame, employee_rows:
         *RECORD_COLUMNS,
         F.col("text").alias("raw_text"),
         F.when(~F.col("is_object"), F.lit("parse")).when(~F.col("converts"), F.lit("type")).alias("reason"),
+        # Record column names this object carries, for per-file column reports.
+        F.when(F.col("is_object"), F.array_intersect(F.json_object_keys("text"), record_names)).alias("keys"),
     )
     text = csv.unionByName(js).join(names, "load_id")
     pq = parquet_records(decoded, employee_rows).select(
@@ -86,6 +100,7 @@ def parse_deliveries(deliveries: DataFrame, raw_lines: DataFrame, employee_rows:
         *RECORD_COLUMNS,
         null_str.alias("raw_text"),
         null_str.alias("reason"),
+        F.lit(None).cast("array<string>").alias("keys"),
     )
     return text.select(*PARSED_COLUMNS).unionByName(pq.select(*PARSED_COLUMNS))
 
