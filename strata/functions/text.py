@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import functools
-import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _nfc_batch(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
-
-
 @functools.cache
 def _nfc_udf():
     # Spark has no Unicode normalisation function; this Arrow-batched helper does only that.
-    return F.pandas_udf(_nfc_batch, "string")
+    # Defined inside so it is shipped to Python workers by value, not by module reference.
+    def nfc_batch(s: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+
+    return F.pandas_udf(nfc_batch, "string")
 
 
 def nfc(text: Column) -> Column:
