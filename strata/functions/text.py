@@ -28,5 +28,5 @@ def nfc(text: Column) -> Column:
 
 def city_key(city: Column) -> Column:
     """NFC, edge spaces removed, inner white-space runs made one space, lower case; '' is NULL."""
-    k = F.lower(F.trim(F.regexp_replace(nfc(city), r"\s+", " ")))
+    k = F.lower(F.trim(F.regexp_replace(nfc(city), r"(?U)\s+", " ")))
     return F.when(k != F.lit(""), k)

@@ -134,6 +134,7 @@ def full_run(spark: SparkSession, folder: str, load_id: int | None = None, run_t
 
 def run_delivery(spark: SparkSession, folder: str, load_id: int | None = None, run_ts=DEFAULT_RUN_TS) -> RunStatus:
     """The whole pipeline for one delivery; fails (after writing) on an error-severity test."""
+    run_ts = run_ts or DEFAULT_RUN_TS
     t0 = time.time()
     if load_id is None:
         load_id = _latest_load_id(spark, folder, "employees")

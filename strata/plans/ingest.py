@@ -253,3 +253,32 @@ def ingest_delivery(
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).parquet(path)
+
+
+def dataset_name(path: str) -> str:
+    """A file's dataset name: its last path segment, trailing slashes removed, up to the first dot."""
+    last = path.rstrip("/").rsplit("/", 1)[-1]
+    return last.split(".", 1)[0]
+
+
+def ingest_file(
+    lake: Lake,
+    path: str,
+    fmt: str = "csv",
+    options: dict | None = None,
+    schema=None,
+    run_ts: datetime | None = None,
+) -> tuple[DataFrame, str]:
+    """Read a delivered file by its format and land it unchanged as a new raw snapshot.
+
+    The format name is case-insensitive; anything but csv, json or parquet raises before
+    anything is written. Returns a scan of what was written and its path.
+    """
+    from ..sources import files
+
+    name = fmt.strip().lower()
+    if name not in manifest.FORMATS:
+        raise IngestError(f"unsupported format {fmt!r}")
+    df = files.read_file(lake.spark, path, name, options, schema)
+    out = lake.write_snapshot(df, "raw", dataset_name(path), run_ts=run_ts)
+    return lake.spark.read.parquet(out), out
