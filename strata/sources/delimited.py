@@ -110,9 +110,11 @@ def assemble_records(lines: DataFrame, block_bits: int = 16) -> DataFrame:
     outside quotes are not records; the header is still among the returned records.
     """
     base = lines.select("load_id", "line_no", "line")
+    # The spans are small and needed twice (sizing, then the join): checkpoint them to the
+    # shared checkpoint folder rather than holding a cache that outlives the query.
     members = quote_spans(base, block_bits).select(
         "load_id", F.col("a").alias("rec_start"), F.explode(F.sequence("a", "b")).alias("line_no")
-    ).persist()
+    ).checkpoint(eager=True)
     if members.count() <= SPAN_BROADCAST_ROWS:
         members = F.broadcast(members)
     tagged = base.join(members, ["load_id", "line_no"], "left")
