@@ -1,7 +1,7 @@
 """Jobs over the Parquet record table ``employee_rows``: bands, numbering, cleaning, profiles.
 
 Each job takes ``(spark, folder)`` where ``folder`` holds the feed's Parquet tables, and
-returns a DataFrame. Reference SQL beside a job states the same result for DuckDB over the
+returns a DataFrame. SQL beside a job states the same result for DuckDB over the
 same tables and is used by the tests.
 """
 

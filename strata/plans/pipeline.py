@@ -1,6 +1,6 @@
 """Transform stage and user steps: sparse-column drop, lineage columns, row ids, banding.
 
-The stage order is part of the contract with users: sparse columns are dropped first,
+The stage order is a promise to users: sparse columns are dropped first,
 then lineage columns are added (so user steps can read them), then user steps run. A user
 filter therefore leaves gaps in ``row_id``, and a column a user step creates is kept.
 """

@@ -1,4 +1,4 @@
-"""Jobs with reference SQL: Spark's result equals DuckDB's over the same Parquet tables."""
+"""Jobs with equivalent SQL: Spark's result equals DuckDB's over the same Parquet tables."""
 
 import math
 import os
