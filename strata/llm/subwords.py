@@ -29,8 +29,12 @@ class Subwords:
         shared = sys.modules.setdefault("strata_word_cache", types.ModuleType("strata_word_cache"))
         self.words: dict[str, bytes] = vars(shared).setdefault(definition, {})
 
-    def _learn(self, missing: list[str]) -> None:
-        """Add words to the cache. A trailing mark is a token run of its own, so the word before it is looked up first."""
+    def learn(self, words: Iterable[str]) -> None:
+        """Put all of ``words`` into the cache. A trailing mark is a token run of its own, so the word before it is looked up first."""
+        missing = [w for w in set(words) if w not in self.words]
+        if missing and len(self.words) > MOST_WORDS:
+            self.words.clear()
+            missing = list(set(words))
         stems = {w: w.rstrip(TAILS) for w in missing}
         stems = {w: stem if stem[-1:].isalnum() and w.isascii() else w for w, stem in stems.items()}
         parts = {p for w, stem in stems.items() for p in (stem, w[len(stem) :]) if p and p not in self.words}
@@ -45,10 +49,5 @@ class Subwords:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         for text in texts:
             words = (text or "").split()
-            missing = [w for w in set(words) if w not in self.words]
-            if missing:
-                if len(self.words) > MOST_WORDS:
-                    self.words.clear()
-                    missing = list(set(words))
-                self._learn(missing)
+            self.learn(words)
             yield b"".join([self.words[w] for w in words])
