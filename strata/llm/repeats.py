@@ -64,7 +64,7 @@ def stretches(data: np.ndarray, length: int, part: int, scale: tuple[np.ndarray,
         start, size = np.repeat(start, pieces) + nth * width, np.minimum(np.repeat(size, pieces) - nth * width, width)
     end = start + size + length - 1
     digest = mixed((sums[end] - sums[start]) * scale[1][start] + size.astype(np.uint64) * MIX)
-    return least[start], digest, start, size
+    return mixed(least[start]), digest, start, size  # least values are small; mixing spreads them again
 
 
 def repeat_groups(texts: list[bytes], least: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
@@ -149,13 +149,14 @@ class _Block:
         signature, digest, self.start, self.size = (np.concatenate(c) for c in zip(*found))
         self.row = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
         self.doc = self.docs["doc_id"].to_numpy()[self.row]
-        order = np.lexsort((digest, signature))
+        # One key sorts faster than two. Should it mix two classes, they are split, which does no harm.
+        order = np.argsort((signature & ~np.uint64(0xFFFFFF)) | (digest >> np.uint64(40)))
         s, d = signature[order], digest[order]
-        new = np.concatenate(([True], (s[1:] != s[:-1]) | (d[1:] != d[:-1])))[: len(s)]
+        new = np.flatnonzero(np.concatenate(([True], (s[1:] != s[:-1]) | (d[1:] != d[:-1])))[: len(s)])
         self.kind = np.empty(len(order), np.int64)
-        self.kind[order] = np.cumsum(new) - 1
-        lead = order[new]  # the sort is stable, so this is the class's smallest document
-        self.signature, self.digest, self.first = s[new], d[new], self.doc[lead]
+        self.kind[order] = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(order))))
+        self.signature, self.digest = s[new], d[new]
+        self.first = np.minimum.reduceat(self.doc[order], new) if len(new) else self.doc
 
 
 def _share(signatures: np.ndarray, parts: int) -> np.ndarray:
@@ -193,14 +194,14 @@ def without_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", t
         signature, digest, first = (
             np.frombuffer(b"".join(batch[c]), t) for c, t in (("signature", np.uint64), ("digest", np.uint64), ("first", np.int64))
         )
-        order = np.lexsort((first, digest, signature))
+        order = np.lexsort((digest, signature))
         s, d, f = signature[order], digest[order], first[order]
         new_signature = np.concatenate(([True], s[1:] != s[:-1]))
         new = new_signature | np.concatenate(([True], d[1:] != d[:-1]))
         group, kind = np.cumsum(new_signature) - 1, np.cumsum(new) - 1
         alone = np.bincount(group, new) == 1
         state = np.empty(len(order), np.uint8)
-        state[order] = np.where(f > f[new][kind], COPY, np.where(alone[group], FIRST, MIXED))
+        state[order] = np.where(f > np.minimum.reduceat(f, np.flatnonzero(new))[kind], COPY, np.where(alone[group], FIRST, MIXED))
         parts = np.split(state, np.cumsum(sizes)[:-1])
         return pd.DataFrame({"block": batch["block"], "bucket": batch["bucket"], "state": [x.tobytes() for x in parts]})
 
