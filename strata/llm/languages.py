@@ -19,6 +19,7 @@ from strata.llm.staging import staged
 
 ORDER = 4
 DISCOUNT = 0.75
+SHARES = 16
 SLICE = 1 << 20  # characters scored at a time
 RESULT = "lang_pred string, score double, cross_entropy double, rejected boolean"
 
@@ -134,9 +135,10 @@ class LanguageModels:
 def learn_languages(labelled: DataFrame, per_language: int = 400, longest: int = 20_000) -> LanguageModels:
     """Models from ``text, lang``: at most ``per_language`` texts each, of up to ``longest`` characters."""
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").where(F.length("text") <= longest)
-    order = Window.partitionBy("lang").orderBy("key")
+    # Each language is sampled in shares, so that a common one does not meet in one task.
+    order = Window.partitionBy("lang", F.pmod("key", F.lit(SHARES))).orderBy("key")
     picked = known.select("lang", F.xxhash64("text").alias("key")).withColumn("nth", F.row_number().over(order))
-    picked = staged(picked.where(F.col("nth") <= per_language).select("lang", "key").distinct(), "language-sample")
+    picked = staged(picked.where(F.col("nth") <= per_language // SHARES).select("lang", "key").distinct(), "language-sample")
     sample = known.withColumn("key", F.xxhash64("text")).join(picked, ["lang", "key"]).groupBy("lang", "key").agg(F.first("text").alias("text"))
     samples: dict[str, list[str]] = {}
     for row in sample.orderBy("lang", "key").collect():
