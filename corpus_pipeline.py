@@ -32,10 +32,10 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
+    """Keeps the document with the smallest id of each group of near-duplicates, and documents without an id."""
     groups = near_duplicates(docs)
-    first = staged(groups.where("doc_id = component_id").select("doc_id").distinct(), "pipeline-kept")
-    return docs.join(first, "doc_id", "left_semi")
+    later = staged(groups.where("doc_id != component_id").select("doc_id"), "pipeline-near-duplicates")
+    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
