@@ -61,7 +61,7 @@ class LanguageModels:
         self.numbers = letter_table([t for texts in samples.values() for t in texts])
         own = {n: [letters_of(t, self.numbers) for t in samples[n]] for n in self.names}
         seen = {n: [x for i, x in enumerate(own[n]) if i % 5 != 4] for n in self.names}
-        self.levels = self._levels(seen)
+        self.levels = self._levels(seen) if seen else []
         kept = [self._cross_entropy(x).min() for n in self.names for x in own[n][4::5] or own[n] if x.any()]
         self.limit = slack * max(kept, default=np.inf)
 

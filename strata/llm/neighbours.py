@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.jobs.tables import table
-from strata.llm.staging import staged
+from strata.llm.staging import sampled, staged
 
 CELLS = 8  # along each direction; the outermost are open-ended
 TIE = 1e-9  # inner products this close are compared again, term by term
@@ -99,7 +99,7 @@ def nearest_neighbours(
     Candidates are all vectors but the one with the query's own id; equal scores go to the
     smaller id. Vectors that are null, zero, or hold a null or non-finite component take no
     part; nor do those whose length differs from most others'. The tables' borders and reach
-    are fitted on at most ``sample_rows`` vectors; every vector is indexed. Full cells are
+    are fitted on about ``sample_rows`` vectors; every vector is indexed. Full cells are
     split into pieces of about ``piece_rows`` vectors, so no task gets a whole one.
     """
     spark = vectors.sparkSession
@@ -113,7 +113,9 @@ def nearest_neighbours(
         return spark.createDataFrame([], result)
     known = known.where(F.size("vector") == usual["size"])
     asked = usable(queries, vec_id, embedding).where(F.size("vector") == usual["size"])
-    sample = known.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toPandas()
+    sample = sampled(known, F.col("vec_id"), sample_rows, usual["n"]).orderBy("vec_id").toPandas()
+    if len(sample) < 2:
+        sample = known.limit(2).toPandas()
     index = CellTables(_matrix(sample["vector"]), usual["squared"] ** 0.5, nearest)
     shared = spark.sparkContext.broadcast(index)
 

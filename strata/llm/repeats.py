@@ -20,7 +20,7 @@ from strata.jobs.tables import table
 
 PART = 20  # bytes hashed for a signature
 FIRST, COPY, MIXED = 0, 1, 2  # what is known of a stretch: nothing earlier, wholly repeated, to be compared
-NO_ID = np.iinfo(np.int64).max
+NO_ID = (1 << 63) - 1
 
 BASE = 0x9E3779B97F4A7C15 | 1
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -135,7 +135,7 @@ def repeat_groups(texts: list[bytes], least: int) -> list[tuple[int, np.ndarray,
 
 
 def _texts(docs: pd.DataFrame) -> pd.DataFrame:
-    docs = docs.assign(doc_id=docs["doc_id"].fillna(NO_ID).astype("int64"), data=[(t or "").encode() for t in docs["text"]])
+    docs = docs.assign(data=[(t or "").encode() for t in docs["text"]])
     return docs.sort_values(["doc_id", "text"], kind="stable", ignore_index=True)
 
 
@@ -170,7 +170,7 @@ def without_repeats(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", t
     smaller id. ``kept`` holds the remaining bytes. Null texts are empty; documents without an id
     count as last, and rows that share an id don't affect each other. Other columns are ignored.
     """
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text).alias("text"))
     blocks = -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // block_bytes)
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)))
     by_block = rows.groupBy("block")

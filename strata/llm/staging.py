@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from strata.session import run_folder
 
@@ -16,3 +17,9 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = run_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sampled(df: DataFrame, key: Column, rows: int, total: int) -> DataFrame:
+    """About ``rows`` of the ``total`` rows of ``df``, or all if there are fewer, chosen by a hash of ``key``."""
+    share = min(1.0, rows / max(total, 1))
+    return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)))
