@@ -1,43 +1,31 @@
-"""Approximate profiles: distinct counts by HyperLogLog++, quantiles by Spark's sketch.
+"""Approximate profiles: distinct counts by Theta sketches, quantiles by Spark's sketch.
 
-A sketch's relative error is small for large counts but not for small ones (one hash
-collision among 16 ids is already 6%). Groups whose estimate is below ``EXACT_BELOW`` are
-therefore counted exactly, over their own rows only; large groups keep the sketch.
+A Theta sketch keeps the smallest hashes it has seen. It is exact while it holds them all and
+then estimates from their range, so one pass serves small and large groups alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import q
 from .tables import table
 
-# Relative standard deviation of the distinct-count sketch: about 1.15% standard error
-# (8192 registers), so the promised 5% bound lies beyond four standard errors.
-DISTINCT_RSD = 0.015
-# Groups estimated below this many distinct values are counted exactly.
-EXACT_BELOW = 5000
+SKETCH_SIZE = 14  # log2 of the hashes kept: a standard error of about 0.8% beyond 16,384 values
 QUANTILE_ACCURACY = 10_000  # rank error at most n / accuracy
 
 
+def distinct_estimate(column: Column) -> Column:
+    """Estimated number of distinct non-NULL values."""
+    sketch = F.theta_sketch_agg(F.when(column.isNotNull(), F.xxhash64(column)), SKETCH_SIZE)
+    return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint")
+
+
 def approx_distinct_employees_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct employee ids per city as written: sketched, exact for small cities."""
-    rows = table(spark, folder, "employee_rows").select("city", "id")
-    est = rows.groupBy("city").agg(F.approx_count_distinct("id", DISTINCT_RSD).alias("est"))
-    small = est.where(F.col("est") < EXACT_BELOW).select(F.col("city").alias("__c"))
-    exact = (
-        rows.join(small, rows["city"].eqNullSafe(small["__c"]), "left_semi")
-        .where(F.col("id").isNotNull())
-        .select("city", "id")
-        .distinct()
-        .groupBy("city")
-        .agg(F.count(F.lit(1)).alias("exact"))
-        .withColumnRenamed("city", "__c")
-    )
-    out = est.join(exact, est["city"].eqNullSafe(exact["__c"]), "left")
-    value = F.when(F.col("est") < EXACT_BELOW, F.coalesce(F.col("exact"), F.lit(0))).otherwise(F.col("est"))
-    return out.select("city", value.cast("bigint").alias("employees_est"))
+    """Distinct employee ids per city as written."""
+    rows = table(spark, folder, "employee_rows")
+    return rows.groupBy("city").agg(distinct_estimate(F.col("id")).alias("employees_est"))
 
 
 def approx_salary_quantiles_by_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,27 +38,15 @@ def approx_salary_quantiles_by_city(spark: SparkSession, folder: str) -> DataFra
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per column of the record table: rows, NULLs and distinct values (sketched, exact when few).
-
-    One pass computes rows, NULLs and a sketch per column; a second pass counts exactly the
-    distinct values of the columns whose estimate is small.
-    """
+    """Per column of the record table: rows, NULLs and estimated distinct values, in one pass."""
     rows = table(spark, folder, "employee_rows")
-    cols = rows.columns
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.when(q(c).isNull(), 1)).alias(f"n{i}"))
-        aggs.append(F.approx_count_distinct(q(c), DISTINCT_RSD).alias(f"d{i}"))
-    # A single summary row, one value per column.
-    summary = rows.agg(*aggs).collect()[0]
-    small = [c for i, c in enumerate(cols) if summary[f"d{i}"] < EXACT_BELOW]
-    exact = {}
-    if small:
-        # All small columns in one job (Spark expands each row once per distinct aggregate).
-        got = rows.agg(*[F.count_distinct(q(c)).alias(f"x{i}") for i, c in enumerate(small)]).collect()[0]
-        exact = {c: int(got[f"x{i}"]) for i, c in enumerate(small)}
-    out = [
-        (c, int(summary["__rows"]), int(summary[f"n{i}"]), int(exact.get(c, summary[f"d{i}"])))
-        for i, c in enumerate(cols)
+    profile = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(q(c).isNull(), 1)).alias("nulls"),
+            distinct_estimate(q(c)).alias("distinct_est"),
+        )
+        for c in rows.columns
     ]
-    return spark.createDataFrame(out, "column_name STRING, rows BIGINT, nulls BIGINT, distinct_est BIGINT")
+    return rows.agg(F.array(*profile).alias("columns")).select(F.inline("columns"))

@@ -75,7 +75,9 @@ def employees_model(spark: SparkSession, folder: str, dataset: str = "employees"
 
 def raw_employees_model(spark: SparkSession, folder: str, dataset: str = "employees") -> DataFrame:
     """The raw_employees table built from the raw zone of the dataset's latest delivery."""
-    _build(spark, folder, dataset, DEFAULT_RUN_TS, models=["raw_employees"])
+    lake = Lake(spark, run_folder(spark, "models"))
+    ing = ingest_plan.ingest_delivery(lake, *feed(spark, folder), _latest_load_id(spark, folder, dataset))
+    model_plan.build_models(lake, {"raw_data": ingest_plan.read_landed(spark, ing.raw_path)}, models=["raw_employees"])
     return spark.table("raw_employees")
 
 
@@ -89,12 +91,24 @@ def build_models(spark: SparkSession, folder: str, models=None, exclude=(), data
 
 def run_declared_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Every declared data test run against the models built for dataset 'employees'."""
+    try:
+        return check_models(spark, folder)
+    except model_plan.DataTestFailure as failure:
+        log.error("%s", failure)
+        return failure.report
+
+
+def check_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the models, run their declared tests, and store and return the report.
+
+    Raises ``DataTestFailure`` after writing the report when a test of severity 'error' fails.
+    """
     st, _ = _build(spark, folder, "employees", DEFAULT_RUN_TS)
     report, ok = model_plan.run_tests(spark, table(spark, folder, "column_tests"))
     path = st.lake.zone("reports") + "/tests"
     report.write.parquet(path)
     if not ok:
-        log.error("error-severity data tests failed; report at %s", path)
+        raise model_plan.DataTestFailure(f"error-severity data tests failed; report at {path}", spark.read.parquet(path))
     return spark.read.parquet(path)
 
 

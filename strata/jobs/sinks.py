@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +65,9 @@ def save_mode_semantics(spark: SparkSession, folder: str, first: int | None = No
         failed = False
         try:
             rows.where(F.col("load_id") == second).write.mode(mode).parquet(path)
-        except Exception:
+        except AnalysisException as refused:
+            if "PATH_ALREADY_EXISTS" not in str(refused):
+                raise
             failed = True
         counts = (
             spark.read.parquet(path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -39,12 +40,20 @@ JSON_LOSSLESS = {
 }
 
 
+def _texts(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.write.mode(mode).options(**CSV_LOSSLESS).csv(path)
+    """Text that starts with a backslash gets another one, so that none reads back as the NULL marker."""
+    marked = {c: F.when(F.col(f"`{c}`").startswith("\\"), F.concat(F.lit("\\"), f"`{c}`")).otherwise(F.col(f"`{c}`")) for c in _texts(df.schema)}
+    df.withColumns(marked).write.mode(mode).options(**CSV_LOSSLESS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_LOSSLESS).csv(path)
+    df = spark.read.schema(schema).options(**CSV_LOSSLESS).csv(path)
+    plain = {c: F.when(F.col(f"`{c}`").startswith("\\"), F.expr(f"substring(`{c}`, 2)")).otherwise(F.col(f"`{c}`")) for c in _texts(schema)}
+    return df.withColumns(plain)
 
 
 def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

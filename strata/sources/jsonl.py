@@ -37,6 +37,7 @@ TYPED_SCHEMA = T.StructType(
     ]
 )
 _PROBE_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField(_CORRUPT, T.StringType())])
+_ENDED_SCHEMA = T.ArrayType(T.StructType([T.StructField("__end", T.IntegerType())]))
 _META_SCHEMA = T.StructType([T.StructField("meta", META_TYPE), T.StructField(_CORRUPT, T.StringType())])
 
 
@@ -45,8 +46,19 @@ def json_timestamp(s: Column) -> Column:
 
 
 def is_object(text: Column) -> Column:
-    """True when the text parses as one JSON object."""
-    return F.from_json(text, _PROBE_SCHEMA, _OPTS)[_CORRUPT].isNull()
+    """True when the text is one JSON object and nothing else.
+
+    Spark's parser ignores what follows a complete value. The text is therefore read as the
+    first of two array elements, the second being a known end mark.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',{"__end":1}]')), _ENDED_SCHEMA)
+    whole = (F.size(pair) == 2) & pair[0].isNotNull() & F.coalesce(pair[1]["__end"] == 1, F.lit(False))
+    return F.coalesce(whole, F.lit(False)) & F.from_json(text, _PROBE_SCHEMA, _OPTS)[_CORRUPT].isNull()
+
+
+def is_array(text: Column) -> Column:
+    """True when the text is one JSON array and nothing else."""
+    return F.ltrim(text).startswith("[") & is_object(F.concat(F.lit('{"items":'), text, F.lit("}")))
 
 
 def parse_objects(records: DataFrame, with_meta: bool = False) -> DataFrame:
@@ -144,7 +156,7 @@ def whole_file_arrays(lines: DataFrame) -> DataFrame:
     )
     elem = T.StructType([f for f in TYPED_SCHEMA.fields if f.name != _CORRUPT])
     arr = F.from_json(F.col("text"), T.ArrayType(elem))
-    parsed = texts.withColumn("__arr", arr)
+    parsed = texts.withColumn("__arr", F.when(is_array(F.col("text")), arr))
     good = parsed.where(F.col("__arr").isNotNull()).select(
         "load_id", F.posexplode("__arr").alias("__pos", "__e")
     )

@@ -174,8 +174,9 @@ def late_watermark(delay_days: int = 30) -> Handler:
         per = per.withColumn("before", F.max("dmax").over(w)).crossJoin(F.broadcast(prev_max))
         per = per.select("load_id", F.greatest("before", "m").alias("seen_max"))
         recs = batch.valid.where(F.col("updated_at").isNotNull()).join(per, "load_id")
-        mark = F.col("seen_max") - F.expr(f"INTERVAL {int(delay_days)} DAYS")
-        late = F.col("seen_max").isNotNull() & (F.col("updated_at") < mark)
+        # Days of 24 hours, whatever the session's time zone.
+        mark = F.unix_micros("seen_max") - int(delay_days) * 86_400_000_000
+        late = F.col("seen_max").isNotNull() & (F.unix_micros("updated_at") < mark)
         flagged = recs.withColumn("__late", late)
         write_batch(flagged.where("__late").drop("__late", "seen_max"), batch.lake, "late_dropped", batch.batch_id)
         counts = flagged.groupBy(utc_day(F.col("updated_at")).alias("day")).agg(

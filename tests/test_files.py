@@ -20,11 +20,11 @@ def _write(text: str, name: str) -> str:
 
 def test_csv_inference_and_schema(spark):
     # Made-up employee sample.
-    path = _write("id,name,age,city,salary\n1,John Doe,30,New York,75000\n2,Jane Smith,25,San Francisco,85000\n", "sample.csv")
+    path = _write("id,name,age,city,salary\n7,Ada Quill,41,Lindqvara,61200\n9,Tom Reed,33,Ostmere,58400\n", "sample.csv")
     inferred = files.read_csv(spark, path)
     assert [f.dataType.simpleString() for f in inferred.schema.fields] == ["int", "string", "int", "string", "int"]
     typed = files.read_csv(spark, path, schema="id BIGINT, name STRING, age INT, city STRING, salary DOUBLE")
-    assert typed.collect()[1]["salary"] == 85000.0
+    assert typed.collect()[1]["salary"] == 58400.0
 
 
 def test_validate_bad_csv(spark):
@@ -62,3 +62,25 @@ def test_cli_ingest_file(spark, capsys):
     assert cli.main(["ingest-file", "--path", path, "--format", "csv", "--root", root]) == 0
     out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert out["ok"] and "/raw/cli/" in out["path"]
+
+
+def test_json_text_after_a_value_is_not_an_object(spark):
+    from pyspark.sql import functions as F
+
+    from strata.sources.jsonl import is_array, is_object
+
+    texts = ['{"id":1}', ' {"a":{"b":[1]}} ', '{"id":1} junk', '{"id":1}{"id":2}', '{"id":1},{"id":2}', "[1]", "7", "null", "", '{"id":', "{}"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(is_object(F.col("t"))).collect()
+    assert [r[0] for r in got] == [True, True] + [False] * 8 + [True]
+    arrays = ['[{"id":1},{"id":2}]', "[]", '[{"id":1}] junk', '{"id":1}', '[{"id":1}']
+    got = spark.createDataFrame([(t,) for t in arrays], "t string").select(is_array(F.col("t"))).collect()
+    assert [r[0] for r in got] == [True, True, False, False, False]
+
+
+def test_csv_round_trip_of_the_null_marker(spark):
+    from strata.sinks.files import read_csv, write_csv
+
+    df = spark.createDataFrame([(1, "\\N"), (2, None), (3, ""), (4, "\\\\N"), (5, "\\"), (6, ' "a",\n')], "n int, s string")
+    path = run_folder(spark, "marker")
+    write_csv(df, path)
+    assert sorted(map(tuple, read_csv(spark, path, df.schema).collect())) == sorted(map(tuple, df.collect()))
