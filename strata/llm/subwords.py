@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 TAILS = ",.!?;:"
-MOST_WORDS = 1_500_000  # of a process's word cache; it is emptied when full
+MOST_WORDS = 500_000  # of a process's word cache; it is emptied when full
 
 
 class Subwords:
