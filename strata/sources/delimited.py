@@ -1,11 +1,12 @@
 """RFC 4180 delimited text held as lines: reassemble records, split and type their fields.
 
 Input is a line table (``load_id, line_no, line``) plus per-file ``sep``. A quoted field may
-hold line breaks, so a record can span lines. Whether a line starts a record depends on the
-parity of quote characters before it in the file. Only lines with an odd number of quotes
-change that parity, and they are rare, so they are ranked per file on their own (a bounded
-two-level running count), paired open/close, and expanded into the spans of multi-line
-records. Every other line is a record by itself; no step orders a whole file in one task.
+hold line breaks, so a record can span lines. A quote opens a field only where the field
+starts; elsewhere in a bare field it is plain text. Whether a line ends inside a quoted field
+is worked out for both states it can start in. The few lines where the state changes are then
+found per block of lines, with each block's starting state from a small per-block table, and
+paired into the spans of multi-line records. Every other line is a record by itself; no step
+orders a whole file in one task.
 """
 
 from __future__ import annotations
@@ -18,8 +19,15 @@ from ..schema import RECORD_COLUMNS
 _REGEX_META = r"([\\^$.|?*+()\[\]{}\-])"
 
 
-def _quote_count(line: Column) -> Column:
-    return F.length(line) - F.length(F.translate(line, '"', ""))
+def ends_open(text: Column, sep: Column) -> Column:
+    """1 when text read from the start of a field ends inside a quoted field, else 0.
+
+    Complete fields are taken off the front one after another. Only a field whose quote is
+    not closed stays.
+    """
+    esc = F.regexp_replace(sep, _REGEX_META, r"\\$1")
+    field = F.concat(F.lit(r"\G"), esc, F.lit(r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^'), esc, F.lit("]*+"))
+    return (F.regexp_replace(F.concat(sep, text), field, F.lit("")) != "").cast("int")
 
 
 def field_pattern(sep: Column) -> Column:
@@ -59,60 +67,67 @@ SPAN_BROADCAST_ROWS = 2_000_000
 FILE_BROADCAST_ROWS = 1_000_000
 
 
-def quote_spans(lines: DataFrame, block_bits: int = 16) -> DataFrame:
-    """``load_id, a, b``: a record opens an unbalanced quote on line ``a`` and closes it on ``b``.
+def quote_spans(lines: DataFrame, files: DataFrame, block_bits: int = 16) -> DataFrame:
+    """``load_id, a, b``: a record opens a quoted field on line ``a`` that ends on line ``b``.
 
-    Lines with an odd number of quotes toggle the in-quote state. They are gathered per file
-    and block of ``2**block_bits`` line numbers (a bounded group), ranked with block offsets
-    from a small per-block table, and paired: the k-th odd line opens when k is odd and the
-    next odd line closes it. A quote left open runs to the last line of the file.
+    A line with quotes either sets the state it ends in or flips the state it started in. The
+    state after a line therefore follows from the last line that set it and the number of
+    flips since. It is counted inside blocks of ``2**block_bits`` line numbers, and once more
+    over the blocks. A quote that no later line closes opens nothing: its line stands alone.
     """
-    odd = lines.where((_quote_count(F.col("line")) % 2) == 1).select(
-        "load_id", "line_no", F.shiftright(F.col("line_no").cast("bigint"), block_bits).alias("blk")
-    )
-    blocks = odd.groupBy("load_id", "blk").agg(F.array_sort(F.collect_list("line_no")).alias("nos"))
-    meta = blocks.select("load_id", "blk", F.size("nos").alias("n"), F.col("nos")[0].alias("first"))
-    w = Window.partitionBy("load_id").orderBy("blk")
-    meta = meta.select(
-        "load_id",
-        "blk",
-        F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("off"),
-        F.lead("first").over(w).alias("next_first"),
-    )
-    ranked = blocks.join(meta, ["load_id", "blk"]).select(
-        "load_id",
-        F.posexplode("nos").alias("i", "a"),
-        "nos",
-        "off",
-        "next_first",
-    )
-    opens = ranked.where((F.col("off") + F.col("i")) % 2 == 0).select(
+    block = F.shiftright(F.col("line_no").cast("bigint"), block_bits).alias("blk")
+    quoted = lines.where(F.col("line").contains('"')).join(files.select("load_id", "sep").distinct(), "load_id")
+    ends = quoted.select(
         "load_id",
-        "a",
-        F.coalesce(F.try_element_at("nos", (F.col("i") + 2).cast("int")), F.col("next_first")).alias("b"),
-    )
-    unclosed = opens.where(F.col("b").isNull()).select("load_id").distinct()
-    last = (
-        lines.join(unclosed, "load_id", "left_semi").groupBy("load_id").agg(F.max("line_no").alias("last_line"))
-    )
+        "line_no",
+        block,
+        ends_open(F.col("line"), F.col("sep")).alias("after_out"),
+        ends_open(F.concat(F.lit('"'), "line"), F.col("sep")).alias("after_in"),
+    )
+    in_block = Window.partitionBy("load_id", "blk").orderBy("line_no")
+    flip = (F.col("after_out") > F.col("after_in")).cast("int")
+    # A line that sets the state to "open" counts as one flip after a line that closes.
+    marks = ends.where("after_out >= after_in").withColumn("flips", F.sum(flip).over(in_block))
+    marks = marks.withColumn(
+        "last_set",
+        F.last(F.when(flip == 0, F.col("flips") - F.col("after_out")), ignorenulls=True).over(in_block),
+    )
+    blocks = marks.groupBy("load_id", "blk").agg(
+        F.max("flips").alias("n"), F.max_by("last_set", "line_no").alias("set_at")
+    )
+    earlier = Window.partitionBy("load_id").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("n_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    set_before = F.last(F.col("n_before") + F.col("set_at"), ignorenulls=True).over(earlier)
+    starts = blocks.select(
+        "load_id", "blk", F.pmod(F.col("n_before") - F.coalesce(set_before, F.lit(0)), F.lit(2)).alias("start")
+    )
+    state = F.pmod(F.col("flips") - F.coalesce("last_set", -F.col("start")), F.lit(2))
+    states = marks.join(starts, ["load_id", "blk"]).select("load_id", "blk", "line_no", "start", state.alias("open"))
+    before = F.coalesce(F.lag("open").over(in_block), "start")
+    changes = states.withColumn("before", before).where("open != before")
+    firsts = changes.groupBy("load_id", "blk").agg(F.min("line_no").alias("first"))
+    next_first = F.lead("first").over(Window.partitionBy("load_id").orderBy("blk"))
+    firsts = firsts.select("load_id", "blk", next_first.alias("next_first"))
     return (
-        opens.join(last, "load_id", "left")
-        .select("load_id", "a", F.coalesce("b", "last_line").alias("b"))
-        .where(F.col("b") > F.col("a"))
+        changes.withColumn("next", F.lead("line_no").over(in_block))
+        .join(firsts, ["load_id", "blk"])
+        .where("open = 1")
+        .select("load_id", F.col("line_no").alias("a"), F.coalesce("next", "next_first").alias("b"))
+        .where("b IS NOT NULL")
     )
 
 
-def assemble_records(lines: DataFrame, block_bits: int = 16) -> DataFrame:
+def assemble_records(lines: DataFrame, files: DataFrame, block_bits: int = 16) -> DataFrame:
     """Group physical lines into records: ``load_id, line_no`` (first line), ``text``, ``n_lines``.
 
     ``lines`` holds ``load_id, line_no, line`` of the files to read, each (load_id, line_no)
-    once. Lines of a multi-line record are joined by a line feed in line order. Empty lines
+    once; ``files`` holds each file's ``load_id, sep``. Lines of a multi-line record are joined by a line feed in line order. Empty lines
     outside quotes are not records; the header is still among the returned records.
     """
     base = lines.select("load_id", "line_no", "line")
     # The spans are small and needed twice (sizing, then the join): checkpoint them to the
     # shared checkpoint folder rather than holding a cache that outlives the query.
-    members = quote_spans(base, block_bits).select(
+    members = quote_spans(base, files, block_bits).select(
         "load_id", F.col("a").alias("rec_start"), F.explode(F.sequence("a", "b")).alias("line_no")
     ).checkpoint(eager=True)
     if members.count() <= SPAN_BROADCAST_ROWS:
@@ -233,12 +248,3 @@ def parse_records(records: DataFrame, files: DataFrame) -> DataFrame:
         (F.col("__tiles") & (F.col("field_count") == F.col("header_count"))).alias("well_formed"),
         converts.alias("converts"),
     )
-
-
-def parse_permissive(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Fields mapped to header names with no rejection: short rows padded, long rows cut.
-
-    Fields that do not convert become NULL; other fields of the record keep their values.
-    """
-    parsed = parse_records(records, files)
-    return parsed.select("load_id", "line_no", *RECORD_COLUMNS)

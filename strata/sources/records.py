@@ -37,9 +37,9 @@ def _spread(recs: DataFrame) -> DataFrame:
 def csv_records(decoded: DataFrame, raw_lines: DataFrame) -> DataFrame:
     """Typed CSV records with ``well_formed`` / ``converts`` flags (header excluded)."""
     is_csv = F.col("fmt") == F.lit("csv")
-    lines = _lines_of(decoded, raw_lines, is_csv)
-    recs = _spread(delimited.assemble_records(lines))
-    return delimited.parse_records(recs, decoded.where(is_csv).select("load_id", "sep"))
+    files = decoded.where(is_csv).select("load_id", "sep")
+    recs = _spread(delimited.assemble_records(_lines_of(decoded, raw_lines, is_csv), files))
+    return delimited.parse_records(recs, files)
 
 
 def json_line_records(decoded: DataFrame, raw_lines: DataFrame, with_meta: bool = False) -> DataFrame:
