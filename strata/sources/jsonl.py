@@ -109,6 +109,25 @@ def element_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_elements(lines: DataFrame) -> DataFrame:
+    """Arrays whose elements do not span lines: each element is one record text.
+
+    The brackets may stand on lines of their own or beside elements, and a line may hold
+    several elements, up to the whole array. Elements of one line share its ``line_no``.
+    """
+    texts = lines.where(~F.trim("line").rlike(r"^\[?\s*\]?$")).select(
+        "load_id", "line_no", _element_text(F.col("line")).alias("text")
+    )
+    text = F.col("text")
+    inner = F.regexp_replace(text, r"^\[\s*|\s*\]$", "")
+    array = F.concat(F.lit("["), inner, F.lit("]"))
+    items = F.transform(F.from_json(array, T.ArrayType(T.StringType())), lambda i: F.coalesce(i, F.lit("null")))
+    packed = text.rlike(r"^\[|\]$|\}\s*,\s*\{") & inner.startswith("{") & is_array(array)
+    # A single element keeps its own spelling; several are written anew by the JSON parser.
+    found = F.when(packed & (F.size(items) > 1), items).when(packed, F.array(inner)).otherwise(F.array(text))
+    return texts.select("load_id", "line_no", F.explode(found).alias("text"))
+
+
 def array_layout_ok(lines: DataFrame) -> DataFrame:
     """Per file, whether its lines form one JSON array laid out one element per line.
 

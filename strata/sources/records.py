@@ -53,7 +53,7 @@ def json_array_lines(decoded: DataFrame, raw_lines: DataFrame) -> DataFrame:
 
 
 def json_element_records(decoded: DataFrame, raw_lines: DataFrame) -> DataFrame:
-    return jsonl.parse_objects(jsonl.element_records(json_array_lines(decoded, raw_lines)))
+    return jsonl.parse_objects(_spread(jsonl.line_elements(json_array_lines(decoded, raw_lines))))
 
 
 def parquet_records(decoded: DataFrame, employee_rows: DataFrame) -> DataFrame:
@@ -78,9 +78,7 @@ def parse_deliveries(deliveries: DataFrame, raw_lines: DataFrame, employee_rows:
         F.when(~F.col("well_formed"), F.lit("parse")).when(~F.col("converts"), F.lit("type")).alias("reason"),
         F.lit(None).cast("array<string>").alias("keys"),
     )
-    js = json_line_records(decoded, raw_lines).unionByName(
-        json_element_records(decoded, raw_lines).drop("position")
-    )
+    js = json_line_records(decoded, raw_lines).unionByName(json_element_records(decoded, raw_lines))
     js = js.select(
         F.lit("json").alias("kind"),
         "load_id",
