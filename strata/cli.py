@@ -1,6 +1,7 @@
-"""Command line: run the pipeline for one delivery, or land a file.
+"""Command line: run the pipeline for one delivery or one file, or only land a file.
 
     python -m strata.cli run --tables <folder> --load-id 42 --root <shared folder>
+    python -m strata.cli run-file --path <file> --format csv --models employees --root <shared folder>
     python -m strata.cli ingest-file --path <file> --format csv --root <shared folder>
 
 ``--root`` becomes ``spark.checkpoint.dir`` when the session has none. The exit status is 0
@@ -26,10 +27,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--run-ts", default=None)
     run.add_argument("--root", default=None)
     ing = sub.add_parser("ingest-file", help="land one file as a raw snapshot")
-    ing.add_argument("--path", required=True)
-    ing.add_argument("--format", default="csv")
-    ing.add_argument("--options", default="{}", help="reader options as a JSON object")
-    ing.add_argument("--root", default=None)
+    whole = sub.add_parser("run-file", help="land one file, transform it and build models")
+    whole.add_argument("--models", nargs="*", default=None, help="models to build; all by default")
+    for cmd in (ing, whole):
+        cmd.add_argument("--path", required=True)
+        cmd.add_argument("--format", default="csv")
+        cmd.add_argument("--options", default="{}", help="reader options as a JSON object")
+        cmd.add_argument("--root", default=None)
     args = p.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
@@ -51,7 +55,14 @@ def main(argv: list[str] | None = None) -> int:
         from .plans.lake import Lake
         from .session import run_folder
 
-        lake = Lake(spark, run_folder(spark, "ingest_file"))
+        lake = Lake(spark, run_folder(spark, args.cmd.replace("-", "_")))
+        if args.cmd == "run-file":
+            from .plans.run import run_file
+
+            done = run_file(lake, args.path, args.format, json.loads(args.options), models=args.models)
+            tables = {b.model: b.row_count for b in done.built}
+            print(json.dumps({"ok": True, "path": done.processed_path, "tables": tables}))
+            return 0
         _, path = ingest_file(lake, args.path, args.format, json.loads(args.options))
         print(json.dumps({"ok": True, "path": path}))
         return 0

@@ -120,17 +120,32 @@ class Lake:
             led = led.where(F.col("dataset") == dataset)
         return led
 
-    def latest_path(self, zone: str, dataset: str) -> str:
-        rows = (
-            self.snapshots(zone, dataset)
-            .orderBy(F.col("run_ts").desc(), F.col("version").desc())
-            .select("path")
-            .limit(1)
-            .collect()
-        )
+    def latest_path(self, zone: str, dataset: str, as_of: datetime | None = None) -> str:
+        """Path of the newest snapshot, or of the newest one written at or before ``as_of``."""
+        known = self.snapshots(zone, dataset)
+        if as_of is not None:
+            known = known.where(F.col("run_ts") <= F.lit(as_of))
+        rows = known.orderBy(F.col("run_ts").desc(), F.col("version").desc()).select("path").limit(1).collect()
         if not rows:
-            raise LookupError(f"no {zone} snapshot of {dataset}")
+            raise LookupError(f"no {zone} snapshot of {dataset}" + (f" as of {as_of}" if as_of else ""))
         return rows[0]["path"]
 
     def read_latest(self, zone: str, dataset: str, fmt: str = "parquet") -> DataFrame:
         return self.spark.read.format(fmt).load(self.latest_path(zone, dataset))
+
+    def read_as_of(self, zone: str, dataset: str, as_of: datetime, fmt: str = "parquet") -> DataFrame:
+        return self.spark.read.format(fmt).load(self.latest_path(zone, dataset, as_of))
+
+    def read_version(self, zone: str, dataset: str, version: str) -> DataFrame:
+        """The snapshot that the ledger lists under ``version``."""
+        found = self.snapshots(zone, dataset).where(F.col("version") == version).select("path", "format").first()
+        if found is None:
+            raise LookupError(f"no {zone} snapshot {version} of {dataset}")
+        return self.spark.read.format(found["format"]).load(found["path"])
+
+    def read_all(self, zone: str, dataset: str) -> DataFrame:
+        """All Parquet snapshots as one table; a column that a snapshot lacks is NULL in its rows."""
+        known = self.snapshots(zone, dataset).where("format = 'parquet'").select("path").distinct().collect()
+        if not known:
+            raise LookupError(f"no {zone} snapshot of {dataset}")
+        return self.spark.read.option("mergeSchema", True).parquet(*[r["path"] for r in known])
