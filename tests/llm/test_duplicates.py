@@ -116,3 +116,13 @@ def test_boilerplate_lines(spark):
     got = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in drop_site_boilerplate(df, ratio=0.5, least_pages=3).collect()}
     assert got == {n: (f"own {n}\n", 2) for n in range(9)} | {9: (None, 0), 10: ("menu", 0), 11: ("menu\nx", 0)}
     assert drop_site_boilerplate(df.limit(0)).count() == 0
+
+
+def test_copies_of_a_page_are_not_boilerplate(spark):
+    page = "\n".join(f"paragraph {k} of the copied page" for k in range(6))
+    texts = [page] * 20 + [f"{page}\nprinted {n}" for n in range(20)] + [f"menu\nown text {n}" for n in range(300)]
+    df = spark.createDataFrame([(n, "a", t) for n, t in enumerate(texts)], "doc_id long, source string, text string")
+    got = {r["doc_id"]: r["text"] for r in drop_site_boilerplate(df).collect()}
+    assert got == {n: t.removeprefix("menu\n") for n, t in enumerate(texts)}
+    only_copies = df.where("doc_id < 20 OR doc_id >= 40")
+    assert {r["text"] for r in drop_site_boilerplate(only_copies).where("doc_id < 20").collect()} == {page}
