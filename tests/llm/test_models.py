@@ -66,6 +66,16 @@ def test_scores_follow_the_corpus(spark):
     assert score_documents(df.limit(0), F.col("aside"), word_tokenizer()).count() == 0
 
 
+def test_scores_learn_word_order_from_long_texts(spark):
+    ring = ["red", "stone", "water", "green"]
+    rows = [(n, " ".join(ring * 1_500), False) for n in range(4)] + [(4, "other words", False)]
+    rows += [(5, " ".join(ring * 20), True), (6, " ".join(ring[::-1] * 20), True)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, aside boolean")
+    got = {r["doc_id"]: r for r in score_documents(df, F.col("aside"), word_tokenizer()).collect()}
+    assert abs(got[5]["base_score"] - got[6]["base_score"]) < 1e-6
+    assert got[5]["score"] > got[6]["score"] + 10
+
+
 def test_nearest_neighbours_reach_nine_tenths(spark):
     rng = np.random.default_rng(10)
     vectors = rng.normal(size=(600, 16)) * rng.uniform(0.5, 2, (600, 1))
