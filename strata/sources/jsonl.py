@@ -1,4 +1,4 @@
-"""JSON records held as lines: JSON Lines files, and arrays laid out one element per line.
+"""JSON records held as lines: JSON Lines files, and arrays in any layout.
 
 Parsing is Spark's own ``from_json``. A first pass with a loose schema only asks whether
 the text is a JSON object; a second, typed pass converts the record columns. In permissive
@@ -8,7 +8,7 @@ wrong JSON kind (a quoted number, say) is told apart from text that is not JSON
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,13 +109,39 @@ def element_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def _joined_elements(lines: DataFrame) -> DataFrame:
+    """The lines, with those of an element that spans several made one, numbered as its first.
+
+    JSON strings hold no line feeds, so each line's brackets can be counted by itself. Files
+    whose brackets do not balance stay as they are, and so do lines that make no element together.
+    """
+    bare = F.regexp_replace("line", r'"(?:[^"\\]|\\.)*+"', "")
+    opened = F.length(F.regexp_replace(bare, r"[^\[{]", "")) - F.length(F.regexp_replace(bare, r"[^\]}]", ""))
+    counted = lines.select("load_id", "line_no", "line", opened.alias("opened"))
+    spans = (F.col("opened") != 0) & ~F.trim("line").isin("[", "]")
+    files = counted.groupBy("load_id").agg(F.sum("opened").alias("left"), F.max(spans).alias("spans"))
+    files = files.where("left = 0 AND spans").select("load_id")
+
+    order = Window.partitionBy("load_id").orderBy("line_no")
+    depth = F.coalesce(F.sum("opened").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    within = counted.join(files, "load_id", "left_semi").withColumn("depth", depth)
+    within = within.withColumn("element", F.sum(F.when(F.col("depth") <= 1, 1).otherwise(0)).over(order))
+    parts = within.groupBy("load_id", "element").agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
+    text = F.array_join(F.transform("parts", lambda p: p["line"]), "\n")
+    whole = is_array(F.concat(F.lit("["), F.regexp_replace(text, r"^\s*\[\s*|\s*\]\s*$|\s*,\s*$", ""), F.lit("]")))
+    one = F.array(F.struct(F.col("parts")[0]["line_no"].alias("line_no"), text.alias("line")))
+    joined = parts.select("load_id", F.inline(F.when((F.size("parts") > 1) & whole, one).otherwise(F.col("parts"))))
+    return lines.select("load_id", "line_no", "line").join(files, "load_id", "left_anti").unionByName(joined)
+
+
 def line_elements(lines: DataFrame) -> DataFrame:
-    """Arrays whose elements do not span lines: each element is one record text.
+    """Arrays in any layout: each element is one record text.
 
-    The brackets may stand on lines of their own or beside elements, and a line may hold
-    several elements, up to the whole array. Elements of one line share its ``line_no``.
+    The brackets may stand on lines of their own or beside elements. An element may span lines,
+    and a line may hold several elements, up to the whole array. An element has the
+    ``line_no`` of its first line; those that share lines may share it.
     """
-    texts = lines.where(~F.trim("line").rlike(r"^\[?\s*\]?$")).select(
+    texts = _joined_elements(lines).where(~F.trim("line").rlike(r"^\[?\s*\]?$")).select(
         "load_id", "line_no", _element_text(F.col("line")).alias("text")
     )
     text = F.col("text")

@@ -12,6 +12,12 @@ LAYOUTS = {
     7: ['[{"id":1},null,{"id":"2"}]'],
 }
 
+SPANNING = {
+    1: ["[", "  {", '    "id": 1,', '    "name": "a}{[\\"",', '    "meta": {"tags": [', '      "x"', "    ]}", "  },", "  {", '    "id": 2', "  }", "]"],
+    2: ["[{", '"id": 1', "}, {", '"id": 2', "}]"],
+    3: ["[", '{"id": 1,', '{"id": 2},', '"age": 3},', '{"id": 4}', "]"],
+}
+
 
 def test_every_element_is_one_record(spark):
     rows = [(load, n, line) for load, lines in LAYOUTS.items() for n, line in enumerate(lines, 1)]
@@ -22,3 +28,13 @@ def test_every_element_is_one_record(spark):
     rejected = sorted((r["load_id"], r["text"]) for r in found if not r["converts"])
     assert rejected == [(6, LAYOUTS[6][1]), (7, "null"), (7, '{"id":"2"}')]
     assert [r["name"] for r in found if r["load_id"] == 4 and r["id"] == 3] == ["a},{b"]
+
+
+def test_elements_may_span_lines(spark):
+    rows = [(load, n, line) for load, lines in SPANNING.items() for n, line in enumerate(lines, 1)]
+    lines = spark.createDataFrame(rows, "load_id long, line_no int, line string")
+    found = jsonl.parse_objects(jsonl.line_elements(lines)).collect()
+    valid = sorted((r["load_id"], r["line_no"], r["id"]) for r in found if r["converts"])
+    assert valid == [(1, 2, 1), (1, 9, 2), (2, 1, 1), (2, 1, 2), (3, 3, 2), (3, 5, 4)]
+    assert [r["name"] for r in found if r["load_id"] == 1 and r["id"] == 1] == ['a}{["']
+    assert sorted(r["line_no"] for r in found if not r["converts"]) == [2, 4]
