@@ -20,12 +20,16 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 
-# Source and configuration syntax: name = "literal", "name": 'literal', name := other, NAME=bare.
+# Source and configuration syntax: name = "literal", "name": 'literal', name := other, NAME=bare,
+# name: type = "literal", names["name"] = "literal", NAME=${OTHER}.
+TYPE = r"""[&*]?(?:'\w+\x20)?[A-Za-z_][\w.]*(?:\[[^=\n]{0,60}?\]|<[^=\n]{0,60}?>)?"""
 STATEMENT = re.compile(
-    r"""(?P<name>[A-Za-z_][\w.-]*)["']?\s{0,8}(?::=|=>|[:=])\s{0,8}"""
-    r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[A-Za-z0-9+/_.=$-]+))"""
+    r"""(?P<name>[A-Za-z_][\w.-]*)["']?\]?\??"""
+    rf"""(?:\s{{0,8}}:\s{{0,8}}{TYPE}(?:\x20?\|\x20?{TYPE}){{0,4}}(?=\s{{0,8}}=[^=>]))?"""
+    r"""\s{0,8}(?::=|=>|[:=])\s{0,8}"""
+    r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>\$\{\w+\}|[A-Za-z0-9+/_.=$-]+))"""
 )
-NAME_START = re.compile(r"""[\w.-]*["']?\s{0,8}\Z""")
+NAME_START = re.compile(r"""[\w.-]*["']?\]?\??\s{0,8}\Z""")
 PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 
 # How strongly a part of a name says that its value is a credential.
@@ -73,8 +77,11 @@ def assigned_spans(text: str, threshold: float = 0.5) -> list[tuple[int, int, st
     spans = set()
     for name, start, end, quoted in statements(text):
         value = text[start:end]
-        if not quoted and value in constants:
-            start, end = constants[value]
+        other = value.strip("${}") if value.startswith("$") else "" if quoted else value
+        if other in constants:
+            start, end = constants[other]
+        elif value.startswith("${") and not quoted:
+            continue  # set elsewhere
         constants[name] = (start, end)
         if (weight := name_score(name)) and min(weight, 1.0) * literal_score(text[start:end]) >= threshold:
             spans.add((start, end, "literal"))
