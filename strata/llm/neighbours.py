@@ -93,6 +93,7 @@ def nearest_neighbours(
     embedding: str = "embedding",
     sample_rows: int = 20_000,
     piece_rows: int = 1_000,
+    query_rows: int = 5_000,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query its ``nearest`` best candidates found.
 
@@ -100,7 +101,8 @@ def nearest_neighbours(
     smaller id. Vectors that are null, zero, or hold a null or non-finite component take no
     part; nor do those whose length differs from most others'. The tables' borders and reach
     are fitted on about ``sample_rows`` vectors; every vector is indexed. Full cells are
-    split into pieces of about ``piece_rows`` vectors, so no task gets a whole one.
+    split into pieces of about ``piece_rows`` vectors, and the queries into blocks of about
+    ``query_rows``; a piece meets one block at a time, so no group grows with the input.
     """
     spark = vectors.sparkSession
     result = "query_id long, rank int, vec_id long, score double"
@@ -113,6 +115,8 @@ def nearest_neighbours(
         return spark.createDataFrame([], result)
     known = known.where(F.size("vector") == usual["size"])
     asked = usable(queries, vec_id, embedding).where(F.size("vector") == usual["size"])
+    blocks = max(1, -(-asked.count() // query_rows))
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)))
     sample = sampled(known, F.col("vec_id"), sample_rows, usual["n"]).orderBy("vec_id").toPandas()
     if len(sample) < 2:
         sample = known.limit(2).toPandas()
@@ -134,7 +138,9 @@ def nearest_neighbours(
     def split(batches):
         for batch in batches:
             many = [pieces[key] for key in zip(batch["part"], batch["cell"])]
-            yield batch.assign(piece=batch["vec_id"].fillna(0).astype("int64") // 20 % many)
+            batch = batch.assign(piece=batch["vec_id"].fillna(0).astype("int64") // 20 % many)
+            for block in range(blocks):
+                yield batch.assign(block=block)
 
     def visit(batches):
         parts = cells["part"].to_numpy()
@@ -173,8 +179,8 @@ def nearest_neighbours(
         made = {"query_id": found["query_id"].iloc[0], "rank": np.arange(1, len(best) + 1), "vec_id": ids[best], "score": scores[first][best]}
         return pd.DataFrame(made)
 
-    keyed = "vec_id long, vector array<double>, part int, cell long, piece long"
-    keys = ["part", "cell", "piece"]
+    keyed = "vec_id long, vector array<double>, part int, cell long, piece long, block long"
+    keys = ["part", "cell", "piece", "block"]
     members, asking = filed.mapInPandas(split, keyed), asked.mapInPandas(visit, keyed)
     found = members.groupBy(*keys).cogroup(asking.groupBy(*keys)).applyInPandas(search, "query_id long, ids array<long>, scores array<double>")
     return found.groupBy("query_id").applyInPandas(merge, result)

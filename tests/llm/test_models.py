@@ -95,3 +95,10 @@ def test_nearest_neighbours_reach_nine_tenths(spark):
         hits += len({n for n, _ in got[q].values()} & set(best))
     assert set(got) == set(range(0, 600, 20)) and hits >= 0.9 * 300
     assert nearest_neighbours(df.limit(0), df).count() == 0
+
+
+def test_queries_meet_vectors_in_blocks(spark):
+    vectors = np.random.default_rng(12).normal(size=(300, 8))
+    df = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = [sorted(map(tuple, nearest_neighbours(df, df, nearest=5, query_rows=n).collect())) for n in (1_000, 40)]
+    assert found[0] == found[1] and len(found[0]) == 1_500
