@@ -143,13 +143,22 @@ def nearest_neighbours(
                 yield batch.assign(block=block)
 
     def visit(batches):
-        parts = cells["part"].to_numpy()
+        parts, counts = cells["part"].to_numpy(), cells["n"].to_numpy()
         for batch in batches:
             for start in range(0, len(batch), 100):
                 some = batch[start : start + 100]
                 own = np.repeat(places[:, None], shared.value.tables, axis=1)
                 gaps = shared.value.gaps(_matrix(some["vector"]), own)[:, np.arange(len(parts)), parts]
-                who, where = np.nonzero(gaps <= shared.value.reach)
+                near = gaps <= shared.value.reach
+                for number in range(shared.value.tables):
+                    # A query far from most vectors goes on to the next cells until they hold enough.
+                    own = np.flatnonzero(parts == number)
+                    few = np.flatnonzero(near[:, own] @ counts[own] <= nearest)
+                    order = own[np.argsort(gaps[np.ix_(few, own)], axis=1, kind="stable")]
+                    before = np.cumsum(counts[order], axis=1) - counts[order]
+                    row, column = np.nonzero(before <= nearest)
+                    near[few[row], order[row, column]] = True
+                who, where = np.nonzero(near)
                 times = cells["pieces"].to_numpy(np.int64)[where]
                 who, where = np.repeat(who, times), np.repeat(where, times)
                 piece = np.arange(len(who)) - np.repeat(np.cumsum(times) - times, times)

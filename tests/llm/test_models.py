@@ -102,3 +102,11 @@ def test_queries_meet_vectors_in_blocks(spark):
     df = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     found = [sorted(map(tuple, nearest_neighbours(df, df, nearest=5, query_rows=n).collect())) for n in (1_000, 40)]
     assert found[0] == found[1] and len(found[0]) == 1_500
+
+
+def test_isolated_vectors_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(13)
+    centre = rng.normal(size=16)
+    vectors = [*(centre + rng.normal(0, 0.02, (1_000, 16))), -centre]
+    df = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    assert nearest_neighbours(df, df.where("vec_id = 1000")).count() == 20
