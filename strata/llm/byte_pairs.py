@@ -34,7 +34,8 @@ SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Pieces of text that end where a match of PATTERN ends, so each can be split by itself: a word
 # before a plain mark or white space, other text up to white space, and white space.
 CHUNK = re.compile(rf" ?[^\W_]++(?=[\s,.!?;:]|$)| ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
-MOST_KEPT = 300_000  # entries of each of a process's memories
+LETTER_OR_SPACE = frozenset(" abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+MOST_KEPT = 250_000  # entries of each of a process's memories
 LONGEST_KEPT = 40  # characters of a remembered piece of text
 
 
@@ -48,7 +49,6 @@ class BytePairs:
         pairs = [line.split() for line in vocabulary.splitlines() if line.strip()]
         self.ranks = {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in pairs}
         self.ids = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
-        self.tokens = {rank: token.encode("latin-1") for token, rank in self.ranks.items()}
         # For each text that some token starts with, the longest token that it starts with itself.
         self.within = {"": ""}
         for token in sorted(self.ranks):
@@ -85,42 +85,38 @@ class BytePairs:
         self.after[left, token] = right
         return right
 
-    def longest(self, text: str, at: int) -> str:
-        """The longest token that the text has at a position."""
-        ahead = text[at : at + self.reach]
-        return self.within[ahead[: self.automaton.longest_prefix(ahead)]]
-
     def cover(self, text: str) -> list[str]:
         """The tokens of one match of the split pattern."""
         if text in self.ranks:
             return [text]
-        within, after = self.within, self.after
+        within, after, reach, longest_prefix = self.within, self.after, self.reach, self.automaton.longest_prefix
         parts: list[str] = []
         dead: set[int] = set()  # positions from which the rest cannot be covered
-        at, left, token = 0, "", self.longest(text, 0)
-        while at < len(text):
-            while token:
-                if left:
+        at, size, left = 0, len(text), ""
+        while at < size:
+            ahead = text[at : at + reach]
+            token = within[ahead[: longest_prefix(ahead)]]  # the longest token that starts here
+            while True:
+                if left and token:
                     known = after.get((left, token))
                     token = self.fitting(left, token) if known is None else known
-                if at + len(token) not in dead:
+                if token and at + len(token) not in dead:
+                    parts.append(token)
+                    at += len(token)
+                    left = token
                     break
+                if not token:  # the left neighbour gives way
+                    dead.add(at)
+                    token = parts.pop()
+                    at -= len(token)
+                    left = parts[-1] if parts else ""
                 token = within[token[:-1]]
-            if token:
-                parts.append(token)
-                at += len(token)
-                left, token = token, self.longest(text, at)
-            else:
-                dead.add(at)
-                at -= len(left)
-                token = within[parts.pop()[:-1]]
-                left = parts[-1] if parts else ""
         return parts
 
     def encode_chunk(self, chunk: str) -> bytes:
         ids = self.earlier.get(chunk)
         if ids is None:
-            matches = self.split.findall(chunk)
+            matches = [chunk] if chunk[1:].isalpha() and chunk[0] in LETTER_OR_SPACE else self.split.findall(chunk)
             ids = b"".join([self.ids[t] for m in matches for t in self.cover(m.encode().decode("latin-1"))])
         if len(chunk) <= LONGEST_KEPT:
             if len(self.known) >= MOST_KEPT:  # what is still in use moves over from the earlier memory
@@ -132,9 +128,6 @@ class BytePairs:
         """The text's ids as little-endian 32-bit numbers; none for a null text."""
         return b"".join([self.known.get(c) or self.encode_chunk(c) for c in CHUNK.findall(text or "")])
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 def kept_encoder(vocabulary: str) -> BytePairs:
     """The encoder for ``vocabulary``, kept between the tasks of one worker process."""
@@ -161,16 +154,13 @@ def encode_texts(text: Column | str, vocabulary: str) -> Column:
     return ids(text)
 
 
-def decode_ids(ids: Column | str, vocabulary: str) -> Column:
+def decode_ids(ids: str, vocabulary: str) -> Column:
     """The bytes that each array of token ids stands for; null for a null array. An unknown id is an error."""
-
-    @F.arrow_udf("binary")
-    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = kept_encoder(vocabulary)
-        for lists in batches:
-            yield pa.array([None if x is None else encoder.decode(x) for x in lists.to_pylist()], pa.binary())
-
-    return texts(ids)
+    tokens = {int(rank): base64.b64decode(token).hex() for token, rank in (line.split() for line in vocabulary.splitlines())}
+    # One text that Spark splits while planning, as a literal for each token would make the plan large.
+    spelled = F.split(F.lit(",".join(tokens.get(n, "") for n in range(max(tokens) + 1))), ",")
+    unknown = F.raise_error(F.lit("token id without a token")).cast("string")
+    return F.unhex(F.array_join(F.transform(ids, lambda i: F.coalesce(F.nullif(F.get(spelled, i), F.lit("")), unknown)), ""))
 
 
 def multilingual_vocabulary() -> str:
