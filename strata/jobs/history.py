@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from ..functions.bands import band
 from ..functions.text import city_key
 from ..operators import history
+from ..plans.current import CurrentState
 from ..plans.pipeline import as_instant
 from ..schema import RECORD_COLUMNS
 from ..sources import manifest
-from .ingest import parsed, valid
+from .ingest import new_lake, valid
 from .tables import table
 
 
@@ -42,21 +43,23 @@ def current_state(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def merged_state(spark: SparkSession, folder: str, feed: bool = False) -> CurrentState:
+    """Every delivery's valid records merged into a new stored current-state table."""
+    lake = new_lake(spark, "current")
+    stored = lake.write_snapshot(_with_delivery(spark, folder, valid(spark, folder)), "raw", "merged")
+    state = CurrentState(lake)
+    state.merge(lake.open(stored), feed)
+    return state
+
+
 def employee_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every delivery into a stored current-state table keyed by dataset and id."""
-    from ..plans.current import CurrentState
-    from .ingest import new_lake
+    return merged_state(spark, folder).read()
 
-    lake = new_lake(spark, "current")
-    state = CurrentState(lake)
-    v = _with_delivery(spark, folder, valid(spark, folder)).persist()
-    try:
-        state.merge(v)
-        # Re-merging deliveries already merged changes nothing.
-        state.merge(v)
-    finally:
-        v.unpersist()
-    return state.read()
+
+def employee_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """What each delivery inserted or changed in the current-state table, for systems that apply only changes."""
+    return merged_state(spark, folder, feed=True).changes()
 
 
 def _history(spark: SparkSession, folder: str, recs: DataFrame | None = None) -> DataFrame:
@@ -66,8 +69,6 @@ def _history(spark: SparkSession, folder: str, recs: DataFrame | None = None) ->
 
 def employee_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """Every employee's change history as versions with validity intervals."""
-    from .ingest import new_lake
-
     h = _history(spark, folder)
     lake = new_lake(spark, "history")
     path = lake.zone("history")

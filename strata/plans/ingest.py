@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from ..schema import LANDED_COLUMNS, RECORD_COLUMNS, RECORD_FIELDS
 from ..session import new_version
 from ..sources import delimited, jsonl, manifest, records
-from .lake import Lake
+from .lake import Lake, path_exists
 
 log = logging.getLogger("strata.ingest")
 
@@ -92,11 +92,6 @@ class LandingResult:
     deliveries: int
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Landed records of a bulk raw folder (or one delivery's folder below it)."""
-    return spark.read.schema(LANDED_SCHEMA).option("basePath", path.split("/dataset=")[0]).parquet(path).select(*LANDED_COLUMNS)
-
-
 def land_deliveries(
     lake: Lake,
     deliveries: DataFrame,
@@ -127,8 +122,8 @@ def land_deliveries(
 
     parsed = records.parse_deliveries(pending, raw_lines, employee_rows).persist(StorageLevel.MEMORY_AND_DISK)
     version = new_version()
-    raw_path = f"{lake.zone('raw')}/_bulk/{version}"
-    q_path = f"{lake.zone('quarantine')}/_bulk/{version}"
+    raw_path = f"{lake.zone('raw')}/_bulk/version={version}"
+    q_path = f"{lake.zone('quarantine')}/_bulk/version={version}"
     # Rebalance on the folder keys: each delivery's rows meet in few files, and adaptive
     # execution splits a delivery too large for one task instead of funnelling it.
     records.valid_records(parsed).hint("rebalance", "dataset", "load_id").write.partitionBy("dataset", "load_id").parquet(raw_path)
@@ -165,35 +160,27 @@ def land_deliveries(
     return LandingResult(raw_path, q_path, rows, n)
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    df = frames[0]
-    for f in frames[1:]:
-        df = df.unionByName(f)
-    return df
+def bulk_rows(lake: Lake, zone: str, schema: T.StructType, runs: DataFrame, place: bool = False) -> DataFrame:
+    """What the bulk runs listed in ``runs`` (``version``) wrote to a zone, read in one scan.
 
+    An interrupted attempt is not listed, so it is invisible. For ``place`` see ``Lake.scan``.
+    """
+    root = f"{lake.zone(zone)}/_bulk"
+    if not path_exists(lake.spark, root):
+        return lake.spark.createDataFrame([], schema)
+    stored = T.StructType([*schema.fields, T.StructField("version", T.StringType())])
+    rows = lake.scan(root, stored, place=place).join(runs.select("version").distinct(), "version", "left_semi")
+    return rows.select(*schema.names, *(["__file", "__row"] if place else []))
 
-def landed(lake: Lake) -> DataFrame:
-    """All records landed in the raw zone by bulk runs, as recorded in the ledger.
 
-    Only the folders of recorded attempts are read, so an interrupted attempt is invisible.
-    """
-    led = lake.snapshots("raw").where(F.col("path").contains("/_bulk/"))
-    versions = sorted({r["version"] for r in led.select("version").distinct().collect()})
-    if not versions:
-        return lake.spark.createDataFrame([], LANDED_SCHEMA)
-    return _union([read_raw(lake.spark, f"{lake.zone('raw')}/_bulk/{v}") for v in versions])
+def landed(lake: Lake, place: bool = False) -> DataFrame:
+    """All records landed in the raw zone by bulk runs, as recorded in the ledger."""
+    return bulk_rows(lake, "raw", LANDED_SCHEMA, lake.snapshots("raw"), place)
 
 
 def quarantined(lake: Lake) -> DataFrame:
-    led = lake.snapshots("raw").where(F.col("path").contains("/_bulk/"))
-    versions = sorted({r["version"] for r in led.select("version").distinct().collect()})
-    frames = []
-    for v in versions:
-        p = f"{lake.zone('quarantine')}/_bulk/{v}"
-        frames.append(lake.spark.read.schema(QUARANTINE_SCHEMA).option("basePath", p).parquet(p))
-    if not frames:
-        return lake.spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return _union(frames).select("load_id", "line_no", "raw_text", "reason")
+    """All records that bulk runs rejected."""
+    return bulk_rows(lake, "quarantine", QUARANTINE_SCHEMA, lake.snapshots("raw"))
 
 
 class IngestError(ValueError):

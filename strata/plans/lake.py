@@ -4,6 +4,9 @@ A snapshot is an ordinary Spark write to ``<root>/<zone>/<dataset>/<version>/``
 ``load_id=<n>`` folder per delivery of a bulk landing). Only after a write commits is a row
 appended to the ledger, a Parquet table of what landed where. Readers choose snapshots from
 the ledger, so a folder left by a stopped job is never read: it has no ledger row.
+
+Files are never changed. When records have to go from stored files, what stays of those files
+is written beside their folder, and the files are listed as replaced; every read goes by that list.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
+# A file that is no longer read, the folder tree it belongs to, and the run that rewrote its other rows.
+REPLACED_SCHEMA = "root STRING, file STRING, run STRING"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -62,6 +67,54 @@ class Lake:
             return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
         return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
+    def replaced_files(self) -> DataFrame:
+        """Files whose rows were rewritten elsewhere. Nothing reads them any more, so they can be deleted."""
+        path = self.zone("_replaced")
+        if path_exists(self.spark, path):
+            return self.spark.read.schema(REPLACED_SCHEMA).parquet(path)
+        return self.spark.createDataFrame([], REPLACED_SCHEMA)
+
+    def replace_files(self, root: str, files: list[str], rows: DataFrame, partition_by: list[str]) -> None:
+        """Read ``rows`` from now on in place of ``files``, which are files of the folder tree ``root``."""
+        run = new_version()
+        rows.write.partitionBy(*partition_by).parquet(f"{root}.rewritten/run={run}")
+        listed = self.spark.createDataFrame([(root, f, run) for f in files], REPLACED_SCHEMA)
+        listed.coalesce(1).write.mode("append").parquet(self.zone("_replaced"))
+
+    def scan(self, root: str, schema: T.StructType | None = None, fmt: str = "parquet", place: bool = False) -> DataFrame:
+        """All rows of a folder tree, without those of replaced files.
+
+        With ``place``, ``__file`` and ``__row`` tell each row's Parquet file and its position there, from 0.
+        """
+
+        def files_of(path: str, given: T.StructType | None) -> DataFrame:
+            reader = self.spark.read.format(fmt)
+            found = (reader.schema(given) if given else reader).load(path)
+            row = [F.col("_metadata.row_index").alias("__row")] if place else []
+            return found.select("*", F.col("_metadata.file_path").alias("__file"), *row)
+
+        rows = files_of(root, schema)
+        replaced = self.replaced_files().where(F.col("root") == root)
+        if not replaced.isEmpty():
+            if path_exists(self.spark, f"{root}.rewritten"):
+                plain = T.StructType([*rows.drop("__file", "__row").schema.fields, T.StructField("run", T.StringType())])
+                rewritten = files_of(f"{root}.rewritten", plain)
+                rows = rows.unionByName(rewritten.join(replaced.select("run").distinct(), "run", "left_semi").drop("run"))
+            rows = rows.join(replaced.select(F.col("file").alias("__file")), "__file", "left_anti")
+        return rows if place else rows.drop("__file")
+
+    def open(self, path: str, fmt: str = "parquet") -> DataFrame:
+        """The snapshot at a path of the ledger. One of a bulk run is a part of that run's folder tree."""
+        if "/_bulk/" not in path:
+            return self.scan(path, fmt=fmt)
+        root, parts = path.split("/_bulk/")
+        folders = dict(part.split("=", 1) for part in parts.split("/"))
+        own = self.spark.read.format(fmt).load(path).schema
+        rows = self.scan(f"{root}/_bulk", T.StructType([*own.fields, *[T.StructField(f, T.StringType()) for f in folders]]), fmt)
+        for name, value in folders.items():
+            rows = rows.where(F.col(name) == value)
+        return rows.select(*own.names)
+
     def record(self, rows: DataFrame) -> None:
         """Append ledger rows (columns of LEDGER_SCHEMA; missing ones are NULL)."""
         cols = [
@@ -131,21 +184,28 @@ class Lake:
         return rows[0]["path"]
 
     def read_latest(self, zone: str, dataset: str, fmt: str = "parquet") -> DataFrame:
-        return self.spark.read.format(fmt).load(self.latest_path(zone, dataset))
+        return self.open(self.latest_path(zone, dataset), fmt)
 
     def read_as_of(self, zone: str, dataset: str, as_of: datetime, fmt: str = "parquet") -> DataFrame:
-        return self.spark.read.format(fmt).load(self.latest_path(zone, dataset, as_of))
+        return self.open(self.latest_path(zone, dataset, as_of), fmt)
 
     def read_version(self, zone: str, dataset: str, version: str) -> DataFrame:
         """The snapshot that the ledger lists under ``version``."""
         found = self.snapshots(zone, dataset).where(F.col("version") == version).select("path", "format").first()
         if found is None:
             raise LookupError(f"no {zone} snapshot {version} of {dataset}")
-        return self.spark.read.format(found["format"]).load(found["path"])
+        return self.open(found["path"], found["format"])
 
     def read_all(self, zone: str, dataset: str) -> DataFrame:
-        """All Parquet snapshots as one table; a column that a snapshot lacks is NULL in its rows."""
-        known = self.snapshots(zone, dataset).where("format = 'parquet'").select("path").distinct().collect()
+        """All Parquet snapshots as one table, united by column name.
+
+        A column that a snapshot lacks is NULL in its rows. A column whose type differs between
+        snapshots gets the narrowest type that holds all of them, as Spark widens types in a union.
+        """
+        known = self.snapshots(zone, dataset).where("format = 'parquet'").select("path").distinct().orderBy("path").collect()
         if not known:
             raise LookupError(f"no {zone} snapshot of {dataset}")
-        return self.spark.read.option("mergeSchema", True).parquet(*[r["path"] for r in known])
+        rows = self.open(known[0]["path"])
+        for row in known[1:]:
+            rows = rows.unionByName(self.open(row["path"]), allowMissingColumns=True)
+        return rows
