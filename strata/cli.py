@@ -61,7 +61,8 @@ def main(argv: list[str] | None = None) -> int:
 
             done = run_file(lake, args.path, args.format, json.loads(args.options), models=args.models)
             tables = {b.model: b.row_count for b in done.built}
-            print(json.dumps({"ok": True, "path": done.processed_path, "tables": tables}))
+            paths = {"raw": done.raw_path, "processed": done.processed_path}
+            print(json.dumps({"ok": True, "seconds": round(done.seconds, 3), "paths": paths, "tables": tables}))
             return 0
         _, path = ingest_file(lake, args.path, args.format, json.loads(args.options))
         print(json.dumps({"ok": True, "path": path}))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.bands import band
 from ..functions.text import city_key
+from ..functions.timeparts import utc_month
 from ..operators import history
 from ..plans.current import CurrentState
 from ..plans.pipeline import as_instant
@@ -118,3 +119,53 @@ def headcount_by_band_current(spark: SparkSession, folder: str) -> DataFrame:
     """Current employees per dataset and salary band."""
     cur = current_state(spark, folder)
     return cur.groupBy("dataset", band(F.col("salary")).alias("salary_category")).agg(F.count(F.lit(1)).alias("employees"))
+
+
+def employee_golden_record(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per id from all datasets: of each attribute, the most recent value that says something.
+
+    Every attribute has a winner of its own, all found in one aggregate that combines map-side.
+    """
+    records = _with_delivery(spark, folder, valid(spark, folder)).where("id IS NOT NULL")
+    winners = []
+    for name in history.ATTRIBUTES:
+        column = F.col(name)
+        said = {"string": F.trim(column) != "", "double": column.isNotNull() & ~F.isnan(column)}.get(dict(records.dtypes)[name], column.isNotNull())
+        newest = F.max(F.when(said, F.struct("updated_at", "delivered_at", "load_id", "line_no", column.alias("value"))))
+        winners.append(newest["value"].alias(name))
+    return records.groupBy("id").agg(
+        *winners,
+        F.max("updated_at").alias("last_updated"),
+        F.sort_array(F.collect_set("dataset")).alias("datasets"),
+        F.count(F.lit(1)).alias("records"),
+    )
+
+
+def payroll_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Headcount and payroll of each dataset at every month's end, from the employees' versions.
+
+    An employee counts in a month only by what changed since the month of their last version.
+    Running totals over the calendar give the rest, so nobody is repeated for months without a change.
+    """
+    month = utc_month(F.col("valid_from"))
+    last = history.latest_per_key(
+        _history(spark, folder).withColumn("month", month), ["dataset", "id", "month"], ["valid_from"], ["dataset", "id", "month", "valid_from", "salary"]
+    )
+    paid = F.when(~F.isnan("salary"), F.col("salary").cast("decimal(28,8)"))  # exact, so that differences cancel out
+    before = Window.partitionBy("dataset", "id").orderBy("month")
+    steps = last.select("dataset", "id", "month", paid.alias("paid")).select(
+        "dataset", "month", "paid", F.lag("paid").over(before).alias("was"), F.lag("month").over(before).isNull().cast("int").alias("joined")
+    )
+    salaried = F.col("paid").isNotNull().cast("int") - F.col("was").isNotNull().cast("int")
+    changes = steps.groupBy("dataset", "month").agg(
+        F.sum("joined").alias("joiners"),
+        F.sum(salaried).alias("salaried"),
+        F.sum(F.coalesce("paid", F.lit(0)) - F.coalesce("was", F.lit(0))).alias("payroll"),
+    )
+    span = changes.groupBy("dataset").agg(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH")).alias("months"))
+    calendar = span.select("dataset", F.explode("months").alias("month")).join(changes, ["dataset", "month"], "left")
+    total = lambda c: F.sum(F.coalesce(c, F.lit(0))).over(Window.partitionBy("dataset").orderBy("month"))
+    return calendar.select(
+        "dataset", "month", total("joiners").alias("employees"), F.coalesce("joiners", F.lit(0)).alias("joiners"),
+        total("salaried").alias("salaried"), F.when(total("salaried") > 0, total("payroll").cast("double")).alias("payroll"),
+    )

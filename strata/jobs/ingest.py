@@ -279,6 +279,32 @@ def scan_csv_permissive(spark: SparkSession, folder: str) -> DataFrame:
     return recs.select("load_id", "line_no", *RECORD_COLUMNS)
 
 
+def infer_csv_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    """Per CSV delivery and column: the narrowest type of all its values, and how many break the standard type.
+
+    For each type the values that do not fit it are counted; the first type without any is the
+    column's. Counts combine map-side, so a large file is not gathered.
+    """
+    d, lines, _ = feed(spark, folder)
+    value = F.col("value")
+    number = value.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$") | (value == "NaN")
+    written = value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    fits = {
+        "INT": delimited.convert_text("age", value, "").isNotNull(),
+        "BIGINT": delimited.convert_text("id", value, "").isNotNull(),
+        "DOUBLE": number,
+        "TIMESTAMP": written & delimited.convert_text("updated_at", value, delimited.CSV_TIMESTAMP).isNotNull(),
+        "BOOLEAN": F.lower("value").isin("true", "false"),
+    }
+    misfits = [F.count(F.when(value.isNotNull() & ~fit, 1)).alias(name) for name, fit in fits.items()]
+    columns = records.csv_fields(manifest.decode(d), lines).groupBy("load_id", "position", "column_name")
+    counted = columns.agg(F.count("value").alias("value_count"), *misfits)
+    inferred = F.coalesce(*[F.when((F.col("value_count") > 0) & (F.col(name) == 0), F.lit(name)) for name in fits], F.lit("STRING"))
+    standard = {"id": "BIGINT", "bonus": "BIGINT", "age": "INT", "salary": "DOUBLE", "updated_at": "TIMESTAMP"}
+    broken = F.coalesce(*[F.when(F.col("column_name") == column, F.col(name)) for column, name in standard.items()], F.lit(0))
+    return counted.select("load_id", "position", "column_name", inferred.alias("inferred_type"), "value_count", broken.alias("misfits"))
+
+
 def scan_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """JSON Lines deliveries, one row per line, with meta and a corrupt-record column."""
     d, lines, _ = feed(spark, folder)

@@ -6,6 +6,7 @@ import logging
 import time
 from dataclasses import dataclass
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def run_stages(spark: SparkSession, folder: str, load_id: int, source_name: str
     raw = ingest_plan.read_landed(spark, ing.raw_path)
     records = raw.drop("load_id", "dataset", "line_no")
     processed, dropped = transform(
-        records, run_ts=run_ts, source_name=source_name or ing.source_name, required=MODEL_COLUMNS
+        records, run_ts=run_ts, source_name=source_name or ing.source_name, required=MODEL_COLUMNS, materialize=False
     )
     if dropped:
         log.info("dropped sparse columns %s", dropped)
@@ -81,6 +82,26 @@ def raw_employees_model(spark: SparkSession, folder: str, dataset: str = "employ
     return spark.table("raw_employees")
 
 
+MODELS_FOLDER = (Path(__file__).parent.parent / "models").as_uri()  # the models that come with the library
+
+
+def user_sql_model(
+    spark: SparkSession, folder: str, models_folder: str = MODELS_FOLDER, dataset: str = "employees", models=None, exclude=()
+) -> DataFrame:
+    """Build every SQL file of a folder as a table named after it, and read the last one back.
+
+    A file holds one SELECT and may read ``processed_data``, the processed records of the
+    dataset's latest delivery. Its table is replaced only once the new one is complete.
+    """
+    definitions = model_plan.models_in(spark, models_folder)
+    st = run_stages(spark, folder, _latest_load_id(spark, folder, dataset), dataset, DEFAULT_RUN_TS)
+    sources = {"processed_data": st.processed, "raw_data": st.raw}
+    built = model_plan.build_models(st.lake, sources, models=models, exclude=exclude, definitions=definitions)
+    if not built:
+        raise LookupError(f"no model to build in {models_folder}")
+    return spark.table(built[-1].model)
+
+
 def build_models(spark: SparkSession, folder: str, models=None, exclude=(), dataset: str = "employees") -> DataFrame:
     """Rebuild the selected models as tables and report each one's row and column counts."""
     _, built = _build(spark, folder, dataset, DEFAULT_RUN_TS, models=models, exclude=exclude)

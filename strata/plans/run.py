@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -21,6 +22,7 @@ class FileRun:
     processed_path: str
     dropped_columns: list[str]
     built: list[BuiltModel]
+    seconds: float
 
 
 def run_file(
@@ -39,10 +41,11 @@ def run_file(
     ``steps`` are the user's transformations, in order. ``models`` names the tables to build,
     all of ``definitions`` by default. Snapshots written before a failure stay in the lake.
     """
+    started = time.monotonic()
     raw, raw_path = ingest_file(lake, path, fmt, options, schema, run_ts)
     dataset = dataset_name(path)
     processed, dropped = transform(raw, run_ts=run_ts, source_name=dataset, steps=steps, materialize=False)
     processed_path = lake.write_snapshot(processed, "processed", dataset, run_ts=run_ts)
     stored: DataFrame = lake.spark.read.parquet(processed_path)
     built = build_models(lake, {"processed_data": stored, "raw_data": raw}, models, definitions=definitions)
-    return FileRun(raw_path, processed_path, dropped, built)
+    return FileRun(raw_path, processed_path, dropped, built, time.monotonic() - started)

@@ -51,10 +51,10 @@ def split_fields(text: Column, sep: Column) -> tuple[Column, Column]:
 
 
 def unquote(token: Column) -> Column:
-    """Field value: quotes removed and ``""`` unescaped; an empty bare field is NULL."""
+    """Field value: quotes removed and ``""`` unescaped; an empty field is NULL, quoted or not."""
     inner = F.substring(token, F.lit(2), F.length(token) - F.lit(2))
     return (
-        F.when(token.startswith('"'), F.regexp_replace(inner, '""', '"'))
+        F.when(token.startswith('"'), F.nullif(F.regexp_replace(inner, '""', '"'), F.lit("")))
         .when(token == F.lit(""), F.lit(None).cast("string"))
         .otherwise(token)
     )
@@ -178,6 +178,32 @@ def convert_text(column: str, s: Column, timestamp_pattern: str) -> Column:
 CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 
 
+def header_names(records: DataFrame, files: DataFrame) -> DataFrame:
+    """``load_id, sep, __hl, __names``: each file's header line number and the column names on it, as written."""
+    heads = records.groupBy("load_id").agg(F.min_by("text", "line_no").alias("__head"), F.min("line_no").alias("__hl"))
+    tokens, _ = split_fields(F.col("__head"), F.col("sep"))
+    names = F.transform(tokens, lambda t: F.coalesce(unquote(t), F.lit("")))
+    return heads.join(files.select("load_id", "sep"), "load_id").select("load_id", "sep", "__hl", names.alias("__names"))
+
+
+def field_values(records: DataFrame, files: DataFrame) -> DataFrame:
+    """``load_id, position, column_name, value``: every field under a header name, one row each; empty ones are NULL.
+
+    Names without any record get one row with a NULL value. Inputs as for :func:`parse_records`.
+    """
+    names = header_names(records, files)
+    tokens, _ = split_fields(F.col("text"), F.col("sep"))
+    fields = records.join(names, "load_id").select(
+        "load_id",
+        F.posexplode(F.when(F.col("line_no") == F.col("__hl"), F.transform("__names", lambda n: F.lit(""))).otherwise(tokens)),
+        "__names",
+    )
+    named = fields.where(F.col("pos") < F.size("__names"))
+    return named.select(
+        "load_id", (F.col("pos") + 1).alias("position"), F.col("__names")[F.col("pos")].alias("column_name"), unquote(F.col("col")).alias("value")
+    )
+
+
 def parse_records(records: DataFrame, files: DataFrame) -> DataFrame:
     """Split and type CSV records against their file's header.
 
@@ -192,12 +218,8 @@ def parse_records(records: DataFrame, files: DataFrame) -> DataFrame:
     The work is staged (field positions per file, raw field text, typed values, flags) so
     each expression is evaluated once per record and stays inside generated code.
     """
-    heads = records.groupBy("load_id").agg(F.min_by("text", "line_no").alias("__head"), F.min("line_no").alias("__hl"))
     # Header names are split once per file, and each record column's position looked up there.
-    head_tokens, _ = split_fields(F.col("__head"), F.col("sep"))
-    names = heads.join(files.select("load_id", "sep"), "load_id").select(
-        "load_id", "sep", "__hl", F.transform(head_tokens, lambda t: F.trim(unquote(t))).alias("__names")
-    )
+    names = header_names(records, files).withColumn("__names", F.transform("__names", lambda n: F.trim(n)))
     names = names.select(
         "load_id",
         "sep",

@@ -42,6 +42,13 @@ def csv_records(decoded: DataFrame, raw_lines: DataFrame) -> DataFrame:
     return delimited.parse_records(recs, files)
 
 
+def csv_fields(decoded: DataFrame, raw_lines: DataFrame) -> DataFrame:
+    """Every field of every CSV record as text, with its place and name in the header."""
+    is_csv = F.col("fmt") == F.lit("csv")
+    files = decoded.where(is_csv).select("load_id", "sep")
+    return delimited.field_values(_spread(delimited.assemble_records(_lines_of(decoded, raw_lines, is_csv), files)), files)
+
+
 def json_line_records(decoded: DataFrame, raw_lines: DataFrame, with_meta: bool = False) -> DataFrame:
     cond = (F.col("fmt") == F.lit("json")) & ~F.col("multiline")
     return jsonl.parse_objects(_spread(jsonl.line_records(_lines_of(decoded, raw_lines, cond))), with_meta=with_meta)
