@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import os
+import re
 import sys
 import types
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
 TAILS = ",.!?;:"
-MOST_WORDS = 500_000  # of a process's word cache; it is emptied when full
+LETTERS = "".join(c for c in map(chr, range(0x100)) if c.isalpha())
+PLAIN = re.compile(f"[{LETTERS}]+")
+NO_SPACE = "\x1c\x1d\x1e\x1f"  # characters that split() takes for white space and tokenizers do not
+MOST_WORDS = 650_000  # of a process's word cache; it is emptied when full
 
 
 class Subwords:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
-    The text is then encoded word by word, and most words repeat. ``definition`` is the
-    tokenizer's JSON text.
+    The text is then encoded word by word, and most words repeat. Words of plain letters, which
+    the tokenizer must normalise one by one and keep together, go straight to its model.
+    ``definition`` is the tokenizer's JSON text.
     """
 
     def __init__(self, definition: str) -> None:
@@ -25,29 +30,36 @@ class Subwords:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        normalize, split = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = str.maketrans({c: split(normalize(c))[0][0] for c in LETTERS})
         # A module of its own keeps the cache between the tasks of one worker process.
         shared = sys.modules.setdefault("strata_word_cache", types.ModuleType("strata_word_cache"))
         self.words: dict[str, bytes] = vars(shared).setdefault(definition, {})
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Put all of ``words`` into the cache. A trailing mark is a token run of its own, so the word before it is looked up first."""
-        missing = [w for w in set(words) if w not in self.words]
+    def of_words(self, words: Sequence[str]) -> list[bytes]:
+        """The ids of each word. A trailing mark is a token run of its own, so only the word before it is remembered."""
+        missing = set(words).difference(self.words)
         if missing and len(self.words) > MOST_WORDS:
             self.words.clear()
-            missing = list(set(words))
-        stems = {w: w.rstrip(TAILS) for w in missing}
-        stems = {w: stem if stem[-1:].isalnum() and w.isascii() else w for w, stem in stems.items()}
-        parts = {p for w, stem in stems.items() for p in (stem, w[len(stem) :]) if p and p not in self.words}
-        new = list(parts)
+            missing = set(words)
+        stems = {w: w.rstrip(TAILS) for w in missing if w[-1:] in TAILS and w.isascii()}
+        stems = {w: stem for w, stem in stems.items() if stem[-1:].isalnum()}
+        parts = missing.difference(stems).union(stems.values(), [w[len(stem) :] for w, stem in stems.items()])
+        new, tokenize = [], self.tokenizer.model.tokenize
+        for word in parts.difference(self.words):
+            if PLAIN.fullmatch(word):
+                self.words[word] = b"".join([t.id.to_bytes(4, "little") for t in tokenize(word.translate(self.spelling))])
+            else:
+                new.append(word)
         for word, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.words[word] = np.array(made.ids, "<u4").tobytes()
-        for word, stem in stems.items():
-            if word not in self.words:
-                self.words[word] = self.words.get(stem, b"") + self.words.get(word[len(stem) :], b"")
+        known, marked = self.words, {w: self.words[stem] + self.words[w[len(stem) :]] for w, stem in stems.items()}
+        return [known[w] if w in known else marked[w] for w in words]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         for text in texts:
             words = (text or "").split()
-            self.learn(words)
-            yield b"".join([self.words[w] for w in words])
+            if any(c in (text or "") for c in NO_SPACE):
+                words = [w for w in re.split(rf"[^\S{NO_SPACE}]+", text) if w]
+            yield b"".join(self.of_words(words))

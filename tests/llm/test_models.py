@@ -13,7 +13,7 @@ from strata.llm.language_model import score_documents
 from strata.llm.neighbours import nearest_neighbours
 from strata.llm.packing import pack_documents, plan_slots, word_tokenizer
 
-TEXTS = [None, "", "Hello, world... don't (stop)?). <|endoftext|>x", "naïve café İ ß 12345", "one two  three\n" * 300, "a", "a"]
+TEXTS = [None, "", "a\x1cb word\x1f, x\x85y", "Hello, world... don't (stop)?). <|endoftext|>x", "naïve café İ ß 12345", "one two  three\n" * 300, "a", "a"]
 
 
 def test_packing_round_trip(spark):
