@@ -53,17 +53,21 @@ def grams(letters: np.ndarray, order: int) -> np.ndarray:
 
 
 class LanguageModels:
-    """Character models of several languages, and the cross-entropy above which a text is none of them."""
+    """Character models of several languages, and for each the cross-entropy above which a text is none of them."""
 
-    def __init__(self, samples: dict[str, list[str]], slack: float = 1.25) -> None:
-        """Learn from the sample texts of each language, all but every fifth, which set the rejection limit."""
+    def __init__(self, samples: dict[str, list[str]], slack: float = 2.2) -> None:
+        """Learn from the sample texts of each language, all but every fifth, which set its rejection limit.
+
+        The limit is ``slack`` times what 95% of those stay below, so a few texts with a wrong
+        label, which are far from the rest, do not move it.
+        """
         self.names = sorted(samples)
         self.numbers = letter_table([t for texts in samples.values() for t in texts])
         own = {n: [letters_of(t, self.numbers) for t in samples[n]] for n in self.names}
         seen = {n: [x for i, x in enumerate(own[n]) if i % 5 != 4] for n in self.names}
         self.levels = self._levels(seen) if seen else []
-        kept = [self._cross_entropy(x).min() for n in self.names for x in own[n][4::5] or own[n] if x.any()]
-        self.limit = slack * max(kept, default=np.inf)
+        kept = [[self._cross_entropy(x).min() for x in own[n][4::5] or own[n] if x.any()] for n in self.names]
+        self.limits = [slack * np.quantile(rates or [np.inf], 0.95, method="lower") for rates in kept]
 
     def _levels(self, seen: dict[str, list[np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Per order: sorted n-grams, log P(letter | earlier letters), log weight of the order below after the n-gram."""
@@ -129,7 +133,7 @@ class LanguageModels:
         rates = self._cross_entropy(letters)
         best = int(rates.argmin())
         score = 1 / np.exp((rates[best] - rates) * min(evidence, len(letters))).sum()
-        return self.names[best], float(score), float(rates[best]), bool(rates[best] > self.limit)
+        return self.names[best], float(score), float(rates[best]), bool(rates[best] > self.limits[best])
 
 
 def learn_languages(labelled: DataFrame, per_language: int = 400, longest: int = 20_000) -> LanguageModels:
@@ -137,8 +141,8 @@ def learn_languages(labelled: DataFrame, per_language: int = 400, longest: int =
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").where(F.length("text") <= longest)
     # Each language is sampled in shares, so that a common one does not meet in one task.
     order = Window.partitionBy("lang", F.pmod("key", F.lit(SHARES))).orderBy("key")
-    picked = known.select("lang", F.xxhash64("text").alias("key")).withColumn("nth", F.row_number().over(order))
-    picked = staged(picked.where(F.col("nth") <= per_language // SHARES).select("lang", "key").distinct(), "language-sample")
+    picked = known.select("lang", F.xxhash64("text").alias("key")).distinct().withColumn("nth", F.row_number().over(order))
+    picked = staged(picked.where(F.col("nth") <= per_language // SHARES).select("lang", "key"), "language-sample")
     sample = known.withColumn("key", F.xxhash64("text")).join(picked, ["lang", "key"]).groupBy("lang", "key").agg(F.first("text").alias("text"))
     samples: dict[str, list[str]] = {}
     for row in sample.orderBy("lang", "key").collect():
