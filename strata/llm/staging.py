@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from strata.session import run_folder
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
+def staged(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once below ``spark.checkpoint.dir`` and return the stored table.
 
     Later reads neither recompute it nor depend on the executors that made it. Spark also
     knows the stored size, so it broadcasts the table in a join only when it is small enough.
     """
     path = run_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -36,6 +36,10 @@ class Subwords:
         shared = sys.modules.setdefault("strata_word_cache", types.ModuleType("strata_word_cache"))
         self.words: dict[str, bytes] = vars(shared).setdefault(definition, {})
 
+    def plain(self, word: str) -> str:
+        """What the word's ids spell: the normalised word without white space."""
+        return "".join(self.tokenizer.normalizer.normalize_str(word).split())
+
     def of_words(self, words: Sequence[str]) -> list[bytes]:
         """The ids of each word. A trailing mark is a token run of its own, so only the word before it is remembered."""
         missing = set(words).difference(self.words)

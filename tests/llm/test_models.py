@@ -66,6 +66,20 @@ def test_scores_follow_the_corpus(spark):
     assert score_documents(df.limit(0), F.col("aside"), word_tokenizer()).count() == 0
 
 
+def test_probabilities_of_distinct_texts_add_up_to_at_most_one(spark):
+    # Every text of up to two known words, and one word that is new; several share their subwords.
+    parts = ["end", ".", "end.", "\u00c9t\u00e9", "\u00e9t\u00e9", "\u00c9T\u00c9", "e\u0301t\u00e9", "\u00a0", "1\u00a02", "12"]
+    learned = [f"{a} {b}" for a in parts[:3] for b in parts] + parts
+    parts.append("unseen")
+    probes = ["", *parts, *[f"{a} {b}" for a in parts for b in parts]]
+    rows = [(n, t, False) for n, t in enumerate(learned)] + [(1_000 + n, t, True) for n, t in enumerate(probes)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, aside boolean")
+    got = score_documents(df, F.col("aside"), word_tokenizer()).where("doc_id >= 1000").collect()
+    scores = {probes[r["doc_id"] - 1_000]: r["score"] for r in got}
+    assert len(scores) == len(probes) and all(map(math.isfinite, scores.values()))
+    assert 0.2 < sum(10**s for s in scores.values()) <= 1
+
+
 def test_scores_learn_word_order_from_long_texts(spark):
     ring = ["red", "stone", "water", "green"]
     rows = [(n, " ".join(ring * 1_500), False) for n in range(4)] + [(4, "other words", False)]
