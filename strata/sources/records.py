@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..schema import LANDED_COLUMNS, RECORD_COLUMNS
 from ..operators.partitioning import ensure_parallelism
+from ..session import run_folder
 from . import delimited, jsonl, manifest
 
 PARSED_COLUMNS = ["kind", *LANDED_COLUMNS, "raw_text", "reason", "keys"]
@@ -24,16 +25,25 @@ def _lines_of(decoded: DataFrame, raw_lines: DataFrame, cond) -> DataFrame:
     return raw_lines.select("load_id", "line_no", "line").join(files, "load_id", "left_semi")
 
 
-def text_lines(decoded: DataFrame, raw_lines: DataFrame) -> DataFrame:
-    """Lines of the CSV and JSON deliveries."""
-    return _lines_of(decoded, raw_lines, F.col("fmt").isin("csv", "json"))
-
-
 def _spread(recs: DataFrame) -> DataFrame:
     # Typing is the per-record heavy work: give it every core even when the scan is narrow.
     return ensure_parallelism(recs, "load_id", "line_no")
 
 
+def text_lines(decoded: DataFrame, raw_lines: DataFrame) -> DataFrame:
+    """Lines of the CSV and JSON deliveries with their ``kind`` of file: ``csv``, ``lines`` or ``array``.
+
+    Parsing takes several looks at the lines of each kind. The whole line table is therefore
+    read once and stored by kind in the shared folder, and each look reads its own kind only.
+    """
+    kind = F.when(F.col("fmt") == "csv", "csv").when(F.col("multiline"), "array").otherwise("lines")
+    files = decoded.where(F.col("fmt").isin("csv", "json")).select("load_id", kind.alias("kind")).distinct()
+    lines = _spread(raw_lines.select("load_id", "line_no", "line")).join(files, "load_id")
+    path = run_folder(raw_lines.sparkSession, "text-lines")
+    lines.write.partitionBy("kind").parquet(path)
+    return raw_lines.sparkSession.read.schema(lines.schema).parquet(path)
+
+
 def csv_records(decoded: DataFrame, raw_lines: DataFrame) -> DataFrame:
     """Typed CSV records with ``well_formed`` / ``converts`` flags (header excluded)."""
     is_csv = F.col("fmt") == F.lit("csv")
@@ -73,10 +83,10 @@ def parse_deliveries(deliveries: DataFrame, raw_lines: DataFrame, employee_rows:
     decoded = manifest.decode(deliveries)
     names = decoded.select("load_id", "dataset")
     null_str = F.lit(None).cast("string")
-    raw_lines = text_lines(decoded, raw_lines)
+    lines = text_lines(decoded, raw_lines)
     record_names = F.array(*[F.lit(c) for c in RECORD_COLUMNS])
 
-    csv = csv_records(decoded, raw_lines).select(
+    csv = csv_records(decoded, lines.where("kind = 'csv'")).select(
         F.lit("csv").alias("kind"),
         "load_id",
         "line_no",
@@ -85,7 +95,8 @@ def parse_deliveries(deliveries: DataFrame, raw_lines: DataFrame, employee_rows:
         F.when(~F.col("well_formed"), F.lit("parse")).when(~F.col("converts"), F.lit("type")).alias("reason"),
         F.lit(None).cast("array<string>").alias("keys"),
     )
-    js = json_line_records(decoded, raw_lines).unionByName(json_element_records(decoded, raw_lines))
+    js = json_line_records(decoded, lines.where("kind = 'lines'"))
+    js = js.unionByName(json_element_records(decoded, lines.where("kind = 'array'")))
     js = js.select(
         F.lit("json").alias("kind"),
         "load_id",
