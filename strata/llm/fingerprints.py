@@ -74,7 +74,9 @@ def close_fingerprints(prints: DataFrame, column: str, max_bits: int = 3, segmen
         F.col("left").alias("right"), "segment", F.explode(F.transform(masks, lambda m: F.col("key").bitwiseXOR(m))).alias("key")
     )
     near = F.bit_count(F.col("left").bitwiseXOR(F.col("right"))) <= max_bits
-    return filed.join(probes, ["segment", "key"]).where((F.col("left") < F.col("right")) & near).select("left", "right")
+    # Spark takes the probes for as small as the fingerprints they come from, and would broadcast them.
+    pairs = filed.hint("merge").join(probes, ["segment", "key"])
+    return pairs.where((F.col("left") < F.col("right")) & near).select("left", "right")
 
 
 def near_duplicates(

@@ -4,11 +4,13 @@ import hashlib
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.fingerprints import near_duplicates, simhash
+from strata.llm.fingerprints import close_fingerprints, near_duplicates, simhash
 from strata.llm.line_filter import drop_site_boilerplate
 from strata.llm.repeats import repeat_groups, without_repeats
+from strata.llm.staging import staged
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu".split()
 
@@ -126,3 +128,11 @@ def test_copies_of_a_page_are_not_boilerplate(spark):
     assert got == {n: t.removeprefix("menu\n") for n, t in enumerate(texts)}
     only_copies = df.where("doc_id < 20 OR doc_id >= 40")
     assert {r["text"] for r in drop_site_boilerplate(only_copies).where("doc_id < 20").collect()} == {page}
+
+
+def test_fingerprint_probes_are_not_broadcast(spark):
+    # Each of these few fingerprints is looked up 66 times, which the stored size does not show.
+    prints = staged(spark.range(1000).select(F.xxhash64("id").alias("print")), "few-fingerprints")
+    pairs = close_fingerprints(prints, "print")
+    pairs.collect()
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
