@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from strata.jobs.snapshots import landed_lake, most_recorded_person
@@ -12,8 +13,10 @@ from strata.plans.backfill import backfill, processed_records
 from strata.plans.current import CurrentState
 from strata.plans.erasure import erase_people
 from strata.plans.ingest import landed
+from strata.plans.lake import Lake
 from strata.plans.models import build_models
 from strata.schema import RECORD_COLUMNS
+from strata.session import run_folder
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +79,10 @@ def test_erased_people_are_gone_from_every_version(spark, sf0001, lake, records)
     load_id = next(iter(lost))
     path = lake.snapshots("raw").where(F.col("load_id") == load_id).first()["path"]
     assert lake.open(path).count() == sum(r[0] == load_id and r[2] not in people for r in records)
+
+
+def test_ledger_rows_are_made_in_tasks_of_their_own(spark):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "long")
+    ledger = Lake(spark, run_folder(spark, "test-ledger"))
+    ledger.record(spark.range(0, 8, 1, 4).select(F.lit("raw").alias("zone"), task("id").alias("load_id")))
+    assert {r["load_id"] for r in ledger.ledger().collect()} == {0, 1, 2, 3}
