@@ -44,10 +44,13 @@ def _texts(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Text that starts with a backslash gets another one, so that none reads back as the NULL marker."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", file_rows: int = 500_000) -> None:
+    """Text that starts with a backslash gets another one, so that none reads back as the NULL marker.
+
+    A file whose records may span lines is read back by one task, so none gets more than ``file_rows`` records.
+    """
     marked = {c: F.when(F.col(f"`{c}`").startswith("\\"), F.concat(F.lit("\\"), f"`{c}`")).otherwise(F.col(f"`{c}`")) for c in _texts(df.schema)}
-    df.withColumns(marked).write.mode(mode).options(**CSV_LOSSLESS).csv(path)
+    df.withColumns(marked).write.mode(mode).options(**CSV_LOSSLESS, maxRecordsPerFile=file_rows).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -57,3 +57,11 @@ def test_partition_values_keep_type_and_order(spark):
     plan = only._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(k" in plan
     assert [r["v"] for r in only.collect()] == [1]
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "csv")
+    df = spark.range(0, 1000, 1, 1)
+    files.write_csv(df, path, file_rows=300)
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 4
+    assert sorted(files.read_csv(spark, path, df.schema).collect()) == sorted(df.collect())
