@@ -90,7 +90,7 @@ def near_duplicates(
     of copies costs one comparison however large it is. Other columns are ignored.
     """
     prints = docs.select(F.col(doc_id).alias("doc_id"), fingerprint_column(F.col(text), width).alias("print"))
-    prints = staged(prints, "fingerprints")
+    prints = staged(prints, "fingerprints", batch_rows=1_000)
     classes = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
     classes = staged(classes, "fingerprint-classes")
     groups = staged(connected_components(close_fingerprints(classes, "print", max_bits), "left", "right"), "fingerprint-groups")
