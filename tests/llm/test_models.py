@@ -90,6 +90,17 @@ def test_scores_learn_word_order_from_long_texts(spark):
     assert got[5]["score"] > got[6]["score"] + 10
 
 
+def test_scores_come_from_counts_of_all_texts(spark):
+    # How the texts are dealt over tasks must not matter to what is learned from them.
+    rng = random.Random(14)
+    texts = [" ".join(rng.choice(["red", "blue", "green", "stone", "water"]) for _ in range(80)) for _ in range(40)]
+    df = spark.createDataFrame([(n, t, n % 5 == 0) for n, t in enumerate(texts)], "doc_id long, text string, aside boolean")
+    few, many = [
+        {r["doc_id"]: r["score"] for r in score_documents(df, F.col("aside"), word_tokenizer(), block_bytes=size).collect()} for size in (1 << 20, 2_000)
+    ]
+    assert few.keys() == many.keys() and max(abs(few[n] - many[n]) for n in few) < 1e-6
+
+
 def test_nearest_neighbours_reach_nine_tenths(spark):
     rng = np.random.default_rng(10)
     vectors = rng.normal(size=(600, 16)) * rng.uniform(0.5, 2, (600, 1))
