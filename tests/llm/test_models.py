@@ -4,14 +4,17 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.language_model import score_documents
+from strata.llm.language_model import score_documents, spell
 from strata.llm.neighbours import nearest_neighbours
 from strata.llm.packing import pack_documents, plan_slots, word_tokenizer
+from strata.llm.subwords import Subwords
 
 TEXTS = [None, "", "a\x1cb word\x1f, x\x85y", "Hello, world... don't (stop)?). <|endoftext|>x", "naïve café İ ß 12345", "one two  three\n" * 300, "a", "a"]
 
@@ -80,6 +83,14 @@ def test_probabilities_of_distinct_texts_add_up_to_at_most_one(spark):
     assert 0.2 < sum(10**s for s in scores.values()) <= 1
 
 
+def test_spelling_distinct_words_leaves_none_in_memory():
+    definition = Path(word_tokenizer()).read_text()
+    words = pa.RecordBatch.from_pydict({"word": [f"w{n}," for n in range(100)]})
+    spelled = [ids for batch in spell([words, words], definition) for ids in batch["ids"].to_pylist()]
+    assert len(spelled) == 200 and spelled[:100] == spelled[100:]
+    assert not Subwords(definition).words
+
+
 def test_scores_learn_word_order_from_long_texts(spark):
     ring = ["red", "stone", "water", "green"]
     rows = [(n, " ".join(ring * 1_500), False) for n in range(4)] + [(4, "other words", False)]
