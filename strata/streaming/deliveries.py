@@ -6,7 +6,8 @@ manifest rows into records by parsing those deliveries against the line and reco
 then hands them to handlers. Every handler writes to a folder keyed by the batch id in
 overwrite mode, and reads earlier state only from folders of smaller batch ids, so a batch
 replayed after a stop rewrites exactly its own output: nothing is lost or counted twice.
-A delivery whose load_id was already ingested by an earlier batch is skipped.
+A delivery whose load_id was already ingested by an earlier batch is skipped, and a batch
+without any other is not handed on.
 """
 
 from __future__ import annotations
@@ -78,6 +79,10 @@ class DeliveryStream:
         seen = read_batches(self.lake, "ledger", LEDGER_SCHEMA, before=batch_id).select("load_id")
         new = manifest.dropDuplicates(["load_id"]).join(seen, "load_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         write_batch(new.select("load_id"), self.lake, "ledger", batch_id)
+        if new.isEmpty():
+            log.info("batch %d has no new deliveries", batch_id)
+            new.unpersist()
+            return
         parsed = records.parse_deliveries(new, self.raw_lines, self.employee_rows)
         parsed = parsed.join(new.select("load_id", "delivered_at"), "load_id").persist(StorageLevel.MEMORY_AND_DISK)
         valid = parsed.where(F.col("reason").isNull()).drop("kind", "raw_text", "reason")
@@ -201,20 +206,15 @@ DEDUPE_KEY = ["dataset", "id", "name", "age", "city", "salary", "bonus", "note",
 
 def dedupe_records(batch: Batch) -> None:
     """Pass each distinct record once, with the delivery that first carried it; no horizon."""
-    from ..operators.history import latest_per_key
-
-    cand = batch.valid.select(
-        *DEDUPE_KEY,
-        F.struct(
-            (-F.unix_micros("delivered_at")).alias("d"), (-F.col("load_id")).alias("l"), (-F.coalesce("line_no", F.lit(0))).alias("n")
-        ).alias("__o"),
-        "load_id",
-    )
-    # Earliest (delivered_at, load_id, line_no) per record: the greatest negated key.
-    first = latest_per_key(cand, DEDUPE_KEY, ["__o"], [*DEDUPE_KEY, "load_id"]).withColumnRenamed("load_id", "first_load_id")
-    schema = T.StructType([*[f for f in batch.valid.select(*DEDUPE_KEY).schema.fields], T.StructField("first_load_id", T.LongType())])
-    seen = read_batches(batch.lake, "distinct", schema, before=batch.batch_id).select(*DEDUPE_KEY)
-    fresh = first.join(seen, [first[c].eqNullSafe(seen[c]) for c in DEDUPE_KEY], "left_anti")
+    # The batch's deliveries in order of arrival, from 1: one row each, so a small window. Records passed before have 0.
+    arrival = Window.orderBy(F.asc_nulls_last("delivered_at"), "load_id")
+    order = batch.deliveries.select("load_id", F.row_number().over(arrival).alias("nth"))
+    records = batch.valid.join(order, "load_id").select(*DEDUPE_KEY, "nth")
+    schema = T.StructType([*batch.valid.select(*DEDUPE_KEY).schema.fields, T.StructField("first_load_id", T.LongType())])
+    seen = read_batches(batch.lake, "distinct", schema, before=batch.batch_id).select(*DEDUPE_KEY, F.lit(0).alias("nth"))
+    # One aggregate over a plain number finds both the first delivery and the repeats, with a single shuffle.
+    first = records.unionByName(seen).groupBy(*DEDUPE_KEY).agg(F.min("nth").alias("nth")).where("nth > 0")
+    fresh = first.join(order, "nth").select(*DEDUPE_KEY, F.col("load_id").alias("first_load_id"))
     write_batch(fresh, batch.lake, "distinct", batch.batch_id)
 
 
