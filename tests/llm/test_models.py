@@ -1,7 +1,9 @@
 """Packing, language-model scores and nearest neighbours on small rows."""
 
+import builtins
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -11,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.language_model import score_documents, spell
+from strata.llm import language_model
+from strata.llm.language_model import KNOWN, Places, entries, neighbours, score_documents, spell
 from strata.llm.neighbours import nearest_neighbours
 from strata.llm.packing import pack_documents, plan_slots, word_tokenizer
 from strata.llm.subwords import Subwords
@@ -91,6 +94,29 @@ def test_spelling_distinct_words_leaves_none_in_memory():
     assert not Subwords(definition).words
 
 
+def test_neighbours_are_counted_in_one_table():
+    texts = np.random.default_rng(3).integers(0, 5_000, (500, 4_000), dtype=np.uint16)
+    texts[:, -1] = 0
+    batches = [pa.RecordBatch.from_pydict({"ids": pa.array([t.tobytes() for t in some])}) for some in np.split(texts, 10)]
+    entry = entries(np.arange(1 << 16, 0, -1))
+    tracemalloc.start()
+    found = pa.Table.from_batches(neighbours(batches, entry))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    own = np.minimum(np.concatenate(([0], texts.ravel())), KNOWN - 1).astype(np.int64)
+    pairs, n = np.unique(own[:-1] * KNOWN + own[1:], return_counts=True)
+    assert found["pair"].to_pylist() == pairs.tolist() and found["n"].to_pylist() == n.tolist()
+    assert peak < 2.5 * 8 * KNOWN**2
+
+
+def test_words_with_equal_hashes_keep_their_own_places(monkeypatch):
+    words = [f"w{n}" for n in range(1_000)]
+    parts = pa.chunked_array([words[:300], words[300:]])
+    assert Places(parts).of(words[::-3]).tolist() == list(range(999, -1, -3))
+    monkeypatch.setattr(language_model, "hash", lambda x: len(x) if isinstance(x, str) else builtins.hash(x), raising=False)
+    assert Places(parts).of(words[::-3]).tolist() == list(range(999, -1, -3))
+
+
 def test_scores_learn_word_order_from_long_texts(spark):
     ring = ["red", "stone", "water", "green"]
     rows = [(n, " ".join(ring * 1_500), False) for n in range(4)] + [(4, "other words", False)]
