@@ -9,6 +9,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 from strata.llm import language_model
 from strata.llm.language_model import KNOWN, Places, entries, neighbours, score_documents, spell
 from strata.llm.neighbours import nearest_neighbours
-from strata.llm.packing import pack_documents, plan_slots, word_tokenizer
+from strata.llm.packing import cut_texts, pack_documents, plan_slots, word_tokenizer
 from strata.llm.subwords import Subwords
 
 TEXTS = [None, "", "a\x1cb word\x1f, x\x85y", "Hello, world... don't (stop)?). <|endoftext|>x", "naïve café İ ß 12345", "one two  three\n" * 300, "a", "a"]
@@ -41,6 +42,19 @@ def test_packing_round_trip(spark):
     assert pack_documents(df.limit(0), word_tokenizer()).count() == 0
 
 
+def test_cutting_texts_leaves_no_words_in_memory():
+    definition, made = Path(word_tokenizer()).read_text(), 0
+    tracemalloc.start()
+    for block in range(2):  # the first one also loads what stays
+        before = tracemalloc.get_traced_memory()[0]
+        texts = pd.DataFrame({"doc_id": [1], "text": [" ".join(f"w{block}x{n}" for n in range(20_000))]})
+        made += sum(len(pieces) for pieces in cut_texts([texts], definition, 2048, 0, block))
+        del texts
+        left = tracemalloc.get_traced_memory()[0] - before
+    tracemalloc.stop()
+    assert made > 20 and left < 500_000
+
+
 def test_plan_is_best_fit():
     rng = random.Random(8)
     lengths = [min(100, int(rng.paretovariate(0.7) * 3)) for _ in range(5_000)]
