@@ -38,3 +38,13 @@ def test_elements_may_span_lines(spark):
     assert valid == [(1, 2, 1), (1, 9, 2), (2, 1, 1), (2, 1, 2), (3, 3, 2), (3, 5, 4)]
     assert [r["name"] for r in found if r["load_id"] == 1 and r["id"] == 1] == ['a}{["']
     assert sorted(r["line_no"] for r in found if not r["converts"]) == [2, 4]
+
+
+def test_brackets_are_counted_once(spark, tmp_path):
+    texts = {1: ["[", '{"id":1},', '{"id":2}', "]"], 2: ["[", '{"id":3,', '"age":4}', "]"]}
+    rows = [(load, n, t) for load, lines in texts.items() for n, t in enumerate(lines, 1)]
+    spark.createDataFrame(rows, "load_id long, line_no int, line string").write.parquet(f"{tmp_path}/lines")
+    found = jsonl.line_elements(spark.read.parquet(f"{tmp_path}/lines"))
+    assert {(r["load_id"], r["line_no"]) for r in found.collect()} == {(1, 2), (1, 3), (2, 2)}
+    # One scan for files with one element per line, one for those whose elements span lines.
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("FileScan parquet") == 2

@@ -55,3 +55,14 @@ def test_stray_and_unclosed_quotes_cost_only_their_own_line(spark):
     got = {r["line_no"]: (r["id"], r["name"], r["well_formed"]) for r in parsed.collect()}
     assert {n: v[:2] for n, v in got.items() if v[2]} == {3: (2, "b"), 4: (3, "two\nlines"), 6: (4, "d"), 8: (6, "f")}
     assert {n for n, v in got.items() if not v[2]} == {2, 7}
+
+
+def test_quotes_are_looked_at_once(spark, tmp_path):
+    lines = ["id,name", '1,"a"', '2,"b', 'c"', '3,"d"']
+    table = spark.createDataFrame([(1, n, t) for n, t in enumerate(lines, 1)], "load_id long, line_no int, line string")
+    table.write.parquet(f"{tmp_path}/lines")
+    files = spark.createDataFrame([(1, ",")], "load_id long, sep string")
+    found = delimited.quote_spans(spark.read.parquet(f"{tmp_path}/lines"), files)
+    assert [tuple(r) for r in found.collect()] == [(1, 3, 4)]
+    # The steps after the first one read the few stored marks, not the lines.
+    assert "FileScan parquet" not in found._jdf.queryExecution().executedPlan().toString()
