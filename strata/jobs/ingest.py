ingest_all_deliveries: count landed records in one pass

Symptom: After parsing, landing read the kept records four more times for its counts and column lists, and the whole line table again for the CSV headers.
Evidence: For 0.01 GB the query read 1,768,574 rows in 161 exchanges. Memory also held the text of every valid record, which only the quarantine of rejected ones uses.
Fix: One aggregate per delivery gives counts and columns, and the log line reuses it. Headers come from the stored CSV lines, and only rejected records keep their text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3266 -> 2411 s, shuffle 3.03 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 28.03 -> 13.72 GB, longest task 43 -> 32 s, peak JVM execution memory of a task 370 -> 370 MB; at 6 GB of input CPU 13035 -> 10788 s, shuffle 25.33 -> 21.20 GB, spill 0.10 -> 0.00 GB, read 167.73 -> 82.09 GB, longest task 120 -> 91 s, peak JVM execution memory of a task 608 -> 608 MB; with hot keys, at 1 GB of input CPU 2969 -> 2358 s, shuffle 3.02 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 28.10 -> 13.75 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -77,14 +77,13 @@ def delivery_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery of a known format: manifest columns, counts and carried columns, no writes."""
     d, lines, rows = feed(spark, folder)
     dec = manifest.decode(d)
-    parsed = records.parse_deliveries(d, lines, rows)
-    counts = ingest_plan.delivery_counts(parsed)
-    carried = ingest_plan.carried_columns(d, lines, rows, parsed)
+    text = records.text_lines(dec, lines)
+    parsed = records.parse_deliveries(d, lines, rows, text)
+    counts = ingest_plan.carried_columns(d, text.where("kind = 'csv'"), ingest_plan.delivery_counts(parsed))
     cols = F.coalesce(F.col("columns"), F.array().cast("array<string>"))
     return (
         dec.select("load_id", "dataset", "delivered_at", "file_path")
         .join(counts, "load_id", "left")
-        .join(carried, "load_id", "left")
         .select(
             "load_id",
             "dataset",

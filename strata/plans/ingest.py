@@ -41,46 +41,42 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def carried_columns(deliveries: DataFrame, raw_lines: DataFrame, employee_rows: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
-    """``load_id, columns``: the record columns each file carries, sorted by name.
+def delivery_counts(parsed: DataFrame) -> DataFrame:
+    """``load_id, records_read, rows_valid, rows_rejected, carried`` per delivery with records.
+
+    ``carried``: the record columns, sorted by name, that some JSON object has as a key or some
+    Parquet row a value for. It is empty for CSV, whose header names the columns.
+    """
+    names = sorted(RECORD_COLUMNS)
+    held = {c: F.when(F.col("kind") == "json", F.array_contains("keys", c)).when(F.col("kind") == "parquet", F.col(c).isNotNull()) for c in names}
+    counted = parsed.groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("records_read"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("rows_valid"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rows_rejected"),
+        *[F.bool_or(held[c]).alias(f"has_{c}") for c in names],
+    )
+    carried = F.array_compact(F.array(*[F.when(F.col(f"has_{c}"), F.lit(c)) for c in names]))
+    return counted.select("load_id", "records_read", "rows_valid", "rows_rejected", carried.alias("carried"))
+
+
+def carried_columns(deliveries: DataFrame, lines: DataFrame, counts: DataFrame) -> DataFrame:
+    """``counts`` with ``columns``: the record columns each file carries, sorted by name.
 
     CSV: its header names; JSON: every key some object has; Parquet: every record column
-    with a non-NULL value. Only the eight record column names count. JSON keys and Parquet
-    values are read from ``parsed`` (the output of ``parse_deliveries``) when given.
+    with a non-NULL value. Only the eight record column names count. ``lines`` holds the lines
+    of the CSV files, ``counts`` is the output of ``delivery_counts``. A CSV file without
+    records has columns but no counts.
     """
     decoded = manifest.decode(deliveries)
     names = F.array(*[F.lit(c) for c in RECORD_COLUMNS])
-    if parsed is None:
-        parsed = records.parse_deliveries(deliveries, raw_lines, employee_rows)
-
-    csv_lines = records._lines_of(decoded, raw_lines, F.col("fmt") == F.lit("csv"))
+    csv_lines = records._lines_of(decoded, lines, F.col("fmt") == F.lit("csv"))
     heads = csv_lines.groupBy("load_id").agg(F.min_by("line", "line_no").alias("head"))
     heads = heads.join(decoded.select("load_id", "sep"), "load_id")
     toks, _ = delimited.split_fields(F.col("head"), F.col("sep"))
-    csv_cols = heads.select("load_id", F.transform(toks, lambda t: F.trim(delimited.unquote(t))).alias("cols"))
-
-    json_cols = (
-        parsed.where((F.col("kind") == "json") & F.col("keys").isNotNull())
-        .select("load_id", F.explode("keys").alias("k"))
-        .groupBy("load_id")
-        .agg(F.collect_set("k").alias("cols"))
-    )
-    present = parsed.where(F.col("kind") == "parquet").groupBy("load_id").agg(
-        *[(F.count(c) > 0).alias(c) for c in RECORD_COLUMNS]
-    )
-    pq_cols = present.select(
-        "load_id", F.filter(F.array(*[F.when(F.col(c), F.lit(c)) for c in RECORD_COLUMNS]), lambda x: x.isNotNull()).alias("cols")
-    )
-    allc = csv_cols.unionByName(json_cols).unionByName(pq_cols)
-    return allc.select("load_id", F.array_sort(F.array_distinct(F.filter("cols", lambda c: F.array_contains(names, c)))).alias("columns"))
-
-
-def delivery_counts(parsed: DataFrame) -> DataFrame:
-    """``load_id, records_read, rows_valid, rows_rejected`` per delivery with records."""
-    return parsed.groupBy("load_id").agg(
-        F.count(F.lit(1)).alias("records_read"),
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("rows_valid"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rows_rejected"),
+    cols = F.transform(toks, lambda t: F.trim(delimited.unquote(t)))
+    csv_cols = heads.select("load_id", F.array_sort(F.array_distinct(F.filter(cols, lambda c: F.array_contains(names, c)))).alias("header"))
+    return counts.join(csv_cols, "load_id", "full").select(
+        "load_id", "records_read", "rows_valid", "rows_rejected", F.coalesce("header", "carried").alias("columns")
     )
 
 
@@ -120,7 +116,11 @@ def land_deliveries(
         pending.unpersist()
         return LandingResult(None, None, None, 0)
 
-    parsed = records.parse_deliveries(pending, raw_lines, employee_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = records.text_lines(manifest.decode(pending), raw_lines)
+    parsed = records.parse_deliveries(pending, raw_lines, employee_rows, lines)
+    # Only the quarantine needs the text of a record, so that of valid ones is not kept.
+    parsed = parsed.withColumn("raw_text", F.when(F.col("reason").isNotNull(), F.col("raw_text")))
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     version = new_version()
     raw_path = f"{lake.zone('raw')}/_bulk/version={version}"
     q_path = f"{lake.zone('quarantine')}/_bulk/version={version}"
@@ -128,12 +128,10 @@ def land_deliveries(
     # execution splits a delivery too large for one task instead of funnelling it.
     records.valid_records(parsed).hint("rebalance", "dataset", "load_id").write.partitionBy("dataset", "load_id").parquet(raw_path)
     records.rejected_records(parsed).hint("rebalance", "load_id").write.partitionBy("load_id").parquet(q_path)
-    counts = delivery_counts(parsed)
-    carried = carried_columns(pending, raw_lines, employee_rows, parsed)
+    counts = carried_columns(pending, lines.where("kind = 'csv'"), delivery_counts(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
     rows = (
         pending.select("load_id", "dataset")
         .join(counts, "load_id", "left")
-        .join(carried, "load_id", "left")
         .select(
             F.lit("raw").alias("zone"),
             "dataset",
@@ -155,6 +153,7 @@ def land_deliveries(
     lake.record(rows)
     totals = counts.agg(F.sum("records_read"), F.sum("rows_valid"), F.sum("rows_rejected")).collect()[0]
     log.info("landed %d deliveries: read %s, kept %s, rejected %s", n, totals[0], totals[1], totals[2])
+    counts.unpersist()
     parsed.unpersist()
     pending.unpersist()
     return LandingResult(raw_path, q_path, rows, n)

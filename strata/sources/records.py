@@ -78,12 +78,17 @@ def parquet_records(decoded: DataFrame, employee_rows: DataFrame) -> DataFrame:
     return employee_rows.join(files, "load_id")
 
 
-def parse_deliveries(deliveries: DataFrame, raw_lines: DataFrame, employee_rows: DataFrame) -> DataFrame:
-    """All records of all deliveries, valid and rejected, in one frame (see module doc)."""
+def parse_deliveries(
+    deliveries: DataFrame, raw_lines: DataFrame, employee_rows: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
+    """All records of all deliveries, valid and rejected, in one frame (see module doc).
+
+    ``lines`` is the output of :func:`text_lines` for these deliveries, if the caller has it already.
+    """
     decoded = manifest.decode(deliveries)
     names = decoded.select("load_id", "dataset")
     null_str = F.lit(None).cast("string")
-    lines = text_lines(decoded, raw_lines)
+    lines = text_lines(decoded, raw_lines) if lines is None else lines
     record_names = F.array(*[F.lit(c) for c in RECORD_COLUMNS])
 
     csv = csv_records(decoded, lines.where("kind = 'csv'")).select(

@@ -91,3 +91,23 @@ def test_resume_skips_recorded_and_ignores_partial(spark, sf0001):
     assert ingest_plan.quarantined(lake).count() == parsed.where("reason is not null").count()
     with pytest.raises(ingest_plan.IngestError):
         ingest_plan.ingest_delivery(lake, d, lines, rows, 10**12)
+
+
+def test_landing_counts_every_delivery_in_one_pass(spark, tmp_path, monkeypatch):
+    # Made-up deliveries: CSV with a bad record, CSV without records, JSON, Parquet, and a CSV file without lines.
+    day = "timestamp '2026-01-01 00:00:00'"
+    d = spark.sql("SELECT * FROM VALUES (1L, 'csv'), (2L, 'csv'), (3L, 'json'), (4L, 'parquet'), (5L, 'csv') t(load_id, file_format)").selectExpr(
+        "load_id", "'e' dataset", "'in/e.x' file_path", "file_format", "'{}' reader_options", f"{day} delivered_at")
+    texts = {1: ["id,bonus", "1,5", "x,6"], 2: ["id,note"], 3: ['{"id":1,"note":null}', "{"]}
+    lines = [(load, n, t) for load, some in texts.items() for n, t in enumerate(some, 1)]
+    spark.createDataFrame(lines, "load_id long, line_no int, line string").write.parquet(f"{tmp_path}/lines")
+    rows = spark.sql(f"SELECT 4L load_id, 1L id, 'n' name, 3 age, 'c' city, 1D salary, 7L bonus, CAST(NULL AS STRING) note, {day} updated_at")
+    kept = []
+    monkeypatch.setattr(Lake, "record", lambda lake, found, record=Lake.record: (kept.append(found._jdf.queryExecution().optimizedPlan().toString()), record(lake, found)))
+    lake = Lake(spark, run_folder(spark, "test_counts"))
+    ingest_plan.land_deliveries(lake, d, spark.read.parquet(f"{tmp_path}/lines"), rows)
+    got = {r["load_id"]: (r["records_read"], r["rows_valid"], r["rows_rejected"], r["column_count"]) for r in lake.snapshots("raw").collect()}
+    assert got == {1: (2, 1, 1, 7), 2: (0, 0, 0, 7), 3: (2, 1, 1, 7), 4: (1, 1, 0, 7), 5: (0, 0, 0, 6)}
+    assert {(r["load_id"], r["raw_text"]) for r in ingest_plan.quarantined(lake).collect()} == {(1, "x,6"), (3, "{")}
+    # Rows of the ledger come from the counts, without an explode of every JSON object's keys.
+    assert "explode(keys" not in kept[0]
