@@ -111,3 +111,23 @@ def test_landing_counts_every_delivery_in_one_pass(spark, tmp_path, monkeypatch)
     assert {(r["load_id"], r["raw_text"]) for r in ingest_plan.quarantined(lake).collect()} == {(1, "x,6"), (3, "{")}
     # Rows of the ledger come from the counts, without an explode of every JSON object's keys.
     assert "explode(keys" not in kept[0]
+
+
+def test_restart_skips_stored_rows_of_landed_deliveries(spark, sf0001, monkeypatch):
+    lake = Lake(spark, run_folder(spark, "test_restart"))
+    d, lines, rows = feed(spark, sf0001)
+    ingest_plan.land_deliveries(lake, d, lines, rows, max_deliveries=3)
+    done = {r["load_id"] for r in lake.snapshots("raw").collect()}
+    left = [r["load_id"] for r in d.collect() if r["load_id"] not in done]
+    read, parse = [], ingest_plan.records.parse_deliveries
+
+    def watched(deliveries, raw_lines, employee_rows, *more):
+        read.extend([raw_lines, employee_rows])
+        return parse(deliveries, raw_lines, employee_rows, *more)
+
+    monkeypatch.setattr(ingest_plan.records, "parse_deliveries", watched)
+    ingest_plan.land_deliveries(lake, d, lines, rows)
+    for table in read:
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert f"GreaterThanOrEqual(load_id,{min(left)})" in plan and f"LessThanOrEqual(load_id,{max(left)})" in plan
+    assert lake.snapshots("raw").count() == len(done) + len(left)
